@@ -140,7 +140,7 @@ def scan_landed_folders(spark: SparkSession, base_dir: str) -> DataFrame:
     return partitioned_scan(spark, root, FEED_TEXT_SCHEMA)
 
 
-_SILVER_SQL = (
+SILVER_LAYER_SQL = (
     "WITH "
     + TYPED_CTE.replace("FROM accepted\n)", "FROM raw\n)")
     .replace(
@@ -157,16 +157,16 @@ typed AS (""",
     )
 )
 
-LOAD_BRONZE_TRAFFIC_SQL = _SILVER_SQL + "\nSELECT date, time, route_code, duration, distance, temp, realfeel, humidity, rsi_flag, aqi FROM typed"
+LOAD_BRONZE_TRAFFIC_SQL = SILVER_LAYER_SQL + "\nSELECT date, time, route_code, duration, distance, temp, realfeel, humidity, rsi_flag, aqi FROM typed"
 
 LOAD_BRONZE_ROUTES_SQL = "SELECT route_code, label_full, label_short, map_link, accuweather_station FROM route_labels"
 
-BUILD_SILVER_TRAFFIC_SQL = _SILVER_SQL + "\nSELECT date, time, route_code, duration, distance FROM typed"
+BUILD_SILVER_TRAFFIC_SQL = SILVER_LAYER_SQL + "\nSELECT date, time, route_code, duration, distance FROM typed"
 
 BUILD_SILVER_ROUTES_SQL = LOAD_BRONZE_ROUTES_SQL
 
 BUILD_GOLD_SQL = (
-    _SILVER_SQL
+    SILVER_LAYER_SQL
     + """,
 e AS (SELECT t.*, l.label_full AS route_name FROM typed t LEFT JOIN route_labels l ON t.route_code = l.route_code)
 SELECT route_code, route_name, CAST(hour(time) AS INTEGER) AS hour_of_day, count(*) AS total_records,
@@ -176,7 +176,7 @@ FROM e GROUP BY route_code, route_name, CAST(hour(time) AS INTEGER)
 )
 
 PUBLISH_SILVER_SQL = (
-    _SILVER_SQL
+    SILVER_LAYER_SQL
     + """
 SELECT 'silver.traffic' AS table_name, count(*) AS expected_rows, count(*) AS loaded_rows FROM typed
 UNION ALL
@@ -185,7 +185,7 @@ SELECT 'silver.routes', count(*), count(*) FROM route_labels
 )
 
 RECONCILE_GOLD_DAILY_SQL = (
-    _SILVER_SQL
+    SILVER_LAYER_SQL
     + """
 SELECT date, count(*) AS silver_rows, CAST(sum(greatest(labels, 1)) AS BIGINT) AS gold_rows,
        CAST(sum(greatest(labels, 1)) - count(*) AS BIGINT) AS extra_rows
@@ -196,6 +196,6 @@ GROUP BY date
 
 APPEND_SILVER_BATCH_SQL = BUILD_SILVER_TRAFFIC_SQL
 
-SCAN_LANDED_FOLDERS_SQL = _SILVER_SQL.replace(",\ntyped AS (", ",\nunused AS (") + (
+SCAN_LANDED_FOLDERS_SQL = SILVER_LAYER_SQL.replace(",\ntyped AS (", ",\nunused AS (") + (
     "\nSELECT date, time, route_code, duration, distance, temp, realfeel, humidity, rsi_flag, aqi FROM raw"
 )
