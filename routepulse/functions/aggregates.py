@@ -33,8 +33,14 @@ def exact_decimal_mean(c: Column | str, scale: int, places: int = 6) -> Column:
     4/3 gives 1.333333. Spark's decimal ``avg`` rounds twice (or divides in floating
     point for narrow decimals), which can miss a tie by one unit in the last place.
     """
-    unscaled_sum = (F.sum(_c(c).cast("decimal(38,%d)" % scale)) * F.lit(10**scale)).cast("long")
-    return rounded_quotient(unscaled_sum, F.count(_c(c)), 10 ** (places - scale), places)
+    return mean_of_partials(F.sum(_c(c).cast("decimal(38,%d)" % scale)), F.count(_c(c)), scale, places)
+
+
+def mean_of_partials(decimal_sum: Column, n: Column, scale: int, places: int = 6) -> Column:
+    """The exact rounded mean from a DECIMAL sum with ``scale`` digits and a count, so
+    partial sums and counts from a finer grouping can be combined first."""
+    unscaled_sum = (decimal_sum * F.lit(10**scale)).cast("long")
+    return rounded_quotient(unscaled_sum, n, 10 ** (places - scale), places)
 
 
 def rounded_quotient(s: Column, n: Column, factor: int, places: int) -> Column:

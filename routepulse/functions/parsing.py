@@ -32,26 +32,23 @@ def parse_day(c: Column | str) -> Column:
     'not-a-date' give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-M-d"))
+    # Spark's own string-to-date cast reads [y]yyy-[m]m-[d]d and rejects impossible days;
+    # the pattern pins the accepted form first.
+    return F.when(c.rlike(DAY_PATTERN), c.try_cast("date"))
 
 
 def parse_time_of_day(c: Column | str) -> Column:
     """TIMESTAMP_NTZ on 1970-01-01 at an 'HH:mm:ss' time of day, else NULL.
 
-    Built from its parts, so the result never depends on the session time zone.
+    A zone-less timestamp, so the hour never depends on the session time zone.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(TIME_PATTERN),
-        F.make_timestamp_ntz(
-            F.lit(1970),
-            F.lit(1),
-            F.lit(1),
-            F.substring(c, 1, 2).cast("int"),
-            F.substring(c, 4, 2).cast("int"),
-            F.substring(c, 7, 2).cast("int"),
-        ),
-    )
+    return F.when(c.rlike(TIME_PATTERN), F.concat(F.lit("1970-01-01 "), c).try_cast("timestamp_ntz"))
+
+
+def truncate_to_date(c: Column | str) -> Column:
+    """The calendar day of a timestamp (its wall clock date)."""
+    return F.to_date(_col(c))
 
 
 def parse_int32(c: Column | str) -> Column:

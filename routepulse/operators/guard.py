@@ -7,7 +7,7 @@ the raw area; every other job starts from :func:`accepted_rows`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routepulse.session import bounded_broadcast
@@ -53,6 +53,21 @@ def accepted_fetches(fetches: DataFrame) -> DataFrame:
     return fetch_verdicts(fetches).where("accepted").select("fetch_id", "fetched_at")
 
 
+def file_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Verdict per delivered file: (file_path, size_bytes, accepted).
+
+    A file is rejected when a line, after leading blanks and byte-order marks, starts with
+    markup, as an HTML error page delivered in place of the CSV does; a CSV line starts
+    with a field. Spark reads each file's text once and aggregates per file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.regexp_replace("value", _LEADING_BLANKS, "").alias("line"),
+    ).where(F.col("line") != "")
+    first = lines.groupBy("file_path", "size_bytes").agg(F.max(F.col("line").startswith("<")).alias("markup"))
+    return first.select("file_path", "size_bytes", (~F.col("markup")).alias("accepted"))
+
+
 def accepted_rows(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """Feed rows whose download was accepted, with that download's ``fetched_at``.
 

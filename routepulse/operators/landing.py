@@ -44,7 +44,7 @@ def landed_days(listing: DataFrame, prefix: str = RAW_TRAFFIC_PREFIX) -> DataFra
     return (
         listing.where(F.col("object_key").rlike(pattern))
         .select(
-            F.try_to_date(folder_day, "yyyy-MM-dd").alias("batch_day"),
+            folder_day.try_cast("date").alias("batch_day"),
             "size_bytes",
             "last_modified",
         )

@@ -34,20 +34,35 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/routepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Size proofs already made in this process, keyed by (plan, input files, bound).
+_PROVEN: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. A larger side is returned unmarked,
     so the join falls back to a shuffle (sort-merge, or whatever adaptive execution picks).
+    A proof is remembered for the same plan over the same input files, so jobs that share
+    a dimension check it once; the decision changes only the join strategy, never rows.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _PROVEN.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _PROVEN[key] = small
+    return F.broadcast(df) if small else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a plan that reads it.
 
     Used by iterative jobs so that each round's plan does not grow with the round count.
+    The frame is persisted while the checkpoint is written, so it is computed once.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

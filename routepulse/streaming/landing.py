@@ -34,7 +34,7 @@ from routepulse.operators.summaries import daily_route_summary
 from routepulse.operators.typing import bronze_traffic
 from routepulse.plans.landing import days_in_root
 from routepulse.schemas import FEED_TEXT_COLUMNS, FEED_TEXT_SCHEMA
-from routepulse.sinks.files import csv_partition_write
+from routepulse.sinks.files import csv_partition_write, list_objects
 from routepulse.sources.csv import partitioned_scan
 
 
@@ -81,17 +81,21 @@ class DayCloser:
             self.close_days(spark, clock)
 
     def close_days(self, spark: SparkSession, clock) -> None:
-        """Write every staged, not yet written day whose closing instant is <= ``clock``."""
-        staged = _read_staging(spark, self.staging_root)
-        if staged is None:
-            return
-        close = F.timestamp_add("DAY", F.lit(1 + self.lateness_days), F.to_date("date").cast("timestamp_ntz"))
-        due_days = staged.select("date").distinct().where(close <= F.lit(clock))
-        written = days_in_root(spark, self.raw_root).select(F.col("batch_day").cast("string").alias("date"))
-        todo = sorted(r[0] for r in due_days.join(written, "date", "left_anti").collect())
+        """Write every staged, not yet written day whose closing instant is <= ``clock``.
+
+        Due days are found from the folder listings of the staging area and the raw root,
+        so no staged row is read until its day is written, and then only that day's files.
+        """
+        staged_days = _folder_days(spark, self.staging_root)
+        written = days_in_root(spark, self.raw_root).select(F.col("batch_day").alias("day"))
+        close = F.timestamp_add("DAY", F.lit(1 + self.lateness_days), F.col("day").cast("timestamp_ntz"))
+        due = staged_days.where(close <= F.lit(clock)).join(written, "day", "left_anti")
+        todo = sorted(r[0].isoformat() for r in due.collect())
         if not todo:
             return
-        rows = staged.where(F.col("date").isin(todo)).select(*FEED_TEXT_COLUMNS)
+        paths = [f"{self.staging_root}/date={d}" for d in todo]
+        staged = spark.read.option("basePath", self.staging_root).parquet(*paths)
+        rows = staged.withColumn("date", F.col("date").cast("string")).select(*FEED_TEXT_COLUMNS)
         csv_partition_write(rows, self.raw_root)
         if self.summary_root is not None and self.routes is not None:
             summary = daily_route_summary(enriched_readings(bronze_traffic(rows), self.routes))
@@ -103,14 +107,11 @@ class DayCloser:
             )
 
 
-def _read_staging(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        staged = spark.read.parquet(root)
-    except Exception as exc:  # nothing staged yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return staged.withColumn("date", F.col("date").cast("string"))
+def _folder_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days that have at least one staged Parquet file under ``root/date=<day>/``."""
+    files = list_objects(spark, root, "*.parquet")
+    day = F.try_to_date(F.regexp_extract("object_key", r"(^|/)date=(\d{4}-\d{2}-\d{2})/", 2), "yyyy-MM-dd")
+    return files.select(day.alias("day")).where(F.col("day").isNotNull()).distinct()
 
 
 def start_landing(

@@ -202,3 +202,22 @@ def test_missing_partitioned_root_lists_nothing(spark, tmp_path):
 def test_unknown_table_is_an_error(spark):
     with pytest.raises(AnalysisException):
         spark.table("no_such_namespace.no_such_table").count()
+
+
+def test_delivered_html_file_is_rejected(spark, tmp_path):
+    (tmp_path / "ok.csv").write_text("﻿date,time\n2024-03-01,08:00:00\n")
+    # A made-up HTML error page delivered in place of the feed.
+    (tmp_path / "bad.csv").write_text("  \n<!DOCTYPE html>\n<html><body>Too many requests</body></html>\n")
+    from routepulse.operators.guard import file_verdicts
+
+    got = {os.path.basename(r.file_path): r.accepted for r in file_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {"ok.csv": True, "bad.csv": False}
+
+
+def test_rebalance_spreads_rows_over_writers(spark):
+    from routepulse.operators.transforms import partition_sizes, rebalance, row_count
+
+    df = spark.range(1000)
+    sizes = [r.rows for r in partition_sizes(rebalance(df, 4)).collect()]
+    assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) - min(sizes) <= 4
+    assert row_count(df).first().rows == 1000
