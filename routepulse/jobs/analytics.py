@@ -83,6 +83,11 @@ def top_slowest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return distribution.top_slowest(_typed(spark, base_dir), k=10)
 
 
+def route_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and pooled speed per route and hour of day."""
+    return trends.speed_profile(_typed(spark, base_dir))
+
+
 # --- DuckDB restatements -----------------------------------------------------------------
 
 _RD = (
@@ -213,3 +218,15 @@ r AS (SELECT route_code, date, time, duration,
 SELECT * FROM r WHERE rank <= 10
 """
 )
+
+ROUTE_SPEED_PROFILE_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """
+SELECT route_code, CAST(hour(time) AS INTEGER) AS hour_of_day, count(*) AS readings,
+       avg(CAST(distance AS DOUBLE) / duration) AS avg_speed,
+       sum(CAST(distance AS DOUBLE)) / sum(duration) AS pooled_speed
+FROM typed WHERE route_code IS NOT NULL AND time IS NOT NULL AND duration > 0 AND distance > 0
+GROUP BY 1, 2
+"""
+)

@@ -156,3 +156,22 @@ def missing_route_days(typed: DataFrame, routes: DataFrame) -> DataFrame:
     grid = known.select("route_code", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
     return grid.join(present, ["route_code", "day"], "left_anti")
 
+
+
+def speed_profile(typed: DataFrame) -> DataFrame:
+    """Per route and hour of day: readings with a positive distance and duration, their
+    mean speed (distance per unit of duration) and the pooled speed (total distance over
+    total duration), which weights long trips more. Speed separates congestion from route
+    length, which duration alone mixes."""
+    usable = typed.where(
+        F.col("route_code").isNotNull()
+        & F.col("time").isNotNull()
+        & (F.col("duration") > 0)
+        & (F.col("distance") > 0)
+    )
+    speed = F.col("distance").cast("double") / F.col("duration")
+    return usable.groupBy("route_code", hour_of_day("time").alias("hour_of_day")).agg(
+        count_rows().alias("readings"),
+        F.avg(speed).alias("avg_speed"),
+        (F.sum(F.col("distance").cast("double")) / F.sum(F.col("duration").cast("long"))).alias("pooled_speed"),
+    )

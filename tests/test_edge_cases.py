@@ -221,3 +221,17 @@ def test_rebalance_spreads_rows_over_writers(spark):
     sizes = [r.rows for r in partition_sizes(rebalance(df, 4)).collect()]
     assert len(sizes) == 4 and sum(sizes) == 1000 and max(sizes) - min(sizes) <= 4
     assert row_count(df).first().rows == 1000
+
+
+def test_hot_day_is_split_over_several_files(spark, tmp_path):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(key)
+    day = F.when(F.col("id") < 150000, F.lit("2025-01-01")).otherwise(F.lit("2025-01-02"))
+    df = spark.range(160000).select(day.alias("date"), F.col("id").cast("string").alias("v"))
+    try:
+        spark.conf.set(key, "200k")
+        csv_partition_write(df, str(tmp_path / "days"))
+    finally:
+        spark.conf.set(key, old)
+    files = {d: len([f for f in os.listdir(tmp_path / "days" / d) if f.endswith(".csv")]) for d in ("date=2025-01-01", "date=2025-01-02")}
+    assert files["date=2025-01-01"] > 1 and files["date=2025-01-02"] == 1
