@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest dimension (rows) that is broadcast to every task; beyond it a shuffle join is used.
@@ -66,3 +66,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def observed(obs: Observation) -> dict:
+    """Metrics observed during a write; a write that ran no task (empty input after
+    adaptive coalescing) reports none, which means an empty result."""
+    try:
+        return dict(obs.get)
+    except Exception as exc:
+        if "assertion failed" in str(exc):
+            return {}
+        raise
+
+
+def observed_rows(obs: Observation, name: str = "rows") -> int:
+    """The row count observed during a write (zero when the write ran no task)."""
+    return int(observed(obs).get(name) or 0)
