@@ -47,3 +47,17 @@ def test_daily_summary_shuffles_once(spark, sf0001):
 def test_landed_listing_filter_reaches_the_scan(spark, sf0001):
     plan = plan_of(landing.landed_days(spark, sf0001))
     assert "PushedFilters" in plan and "object_key" in plan
+
+
+def test_day_filter_prunes_raw_day_folders(spark, tmp_path):
+    from routepulse.schemas import FEED_TEXT_SCHEMA
+    from routepulse.sinks.files import csv_partition_write
+    from routepulse.sources.csv import partitioned_scan
+
+    rows = [(f"2024-03-0{d}", "08:00:00", "A", "1", "1.00", None, None, None, None, None) for d in range(1, 4)]
+    root = str(tmp_path / "raw")
+    csv_partition_write(spark.createDataFrame(rows, FEED_TEXT_SCHEMA), root)
+    df = partitioned_scan(spark, root, FEED_TEXT_SCHEMA).where("date = '2024-03-02'")
+    plan = plan_of(df)
+    assert "PartitionFilters: [isnotnull(date" in plan and "2024-03-02" in plan
+    assert df.count() == 1
