@@ -18,7 +18,7 @@ from routepulse.operators.summaries import daily_route_summary
 from routepulse.operators.typing import bronze_traffic
 from routepulse.plans import layers
 from routepulse.schemas import FEED_TEXT_SCHEMA, ROUTES_SCHEMA
-from routepulse.session import checkpoint_root, fresh_work_dir
+from routepulse.session import fresh_work_dir
 from routepulse.sinks.catalog import staged_publish
 from routepulse.sinks.files import csv_partition_write
 from routepulse.sources.csv import partitioned_scan
@@ -26,8 +26,13 @@ from routepulse.sources.tables import FeedTables
 
 
 def session_lakehouse(spark: SparkSession) -> layers.Lakehouse:
-    """The session's layer tables, kept under the shared checkpoint folder."""
-    return layers.Lakehouse(f"{checkpoint_root(spark).rstrip('/')}/routepulse/lakehouse")
+    """A lakehouse of its own for one job run, under the shared checkpoint folder.
+
+    Its namespaces carry a run prefix, so the tables a job returns are never rewritten by
+    another job of the same session before they are read.
+    """
+    root = fresh_work_dir(spark, "lakehouse")
+    return layers.Lakehouse(root, prefix=f"run_{root.rsplit('-', 1)[-1]}_")
 
 
 def raw_layer_text(t: FeedTables) -> DataFrame:
