@@ -97,6 +97,12 @@ def lateness_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrival.lateness_coverage(accepted(load(spark, base_dir)))
 
 
+def late_correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed day and route, how its mean duration would change with the late rows."""
+    t = load(spark, base_dir)
+    return landing.late_correction_impact(accepted(t), t.raw_listing)
+
+
 # --- DuckDB restatements -----------------------------------------------------------------
 
 FEED_FETCH_GUARD_SQL = r"""
@@ -253,3 +259,19 @@ SELECT CAST(l AS INTEGER) AS lateness_days, count(*) FILTER (WHERE NOT dropped)
 FROM x GROUP BY l
 """
 )
+
+LATE_CORRECTION_IMPACT_SQL = (
+    "WITH "
+    + DATED_CTE
+    + r""",
+t AS (SELECT d.day AS batch_day, d.route_code, d.fetched_at > CAST(timezone('UTC', l.last_modified) AS TIMESTAMP) AS late,
+             CASE WHEN regexp_full_match(d.duration, '[+-]?\d+') THEN TRY_CAST(d.duration AS INTEGER) END AS dur
+      FROM dated d JOIN (SELECT * FROM landed WHERE batch_day IS NOT NULL) l ON d.day = l.batch_day
+      WHERE d.day IS NOT NULL),
+a AS (SELECT batch_day, route_code, count(*) FILTER (WHERE NOT late) AS landed_rows, count(*) FILTER (WHERE late) AS late_rows,
+             CAST(avg(dur) FILTER (WHERE NOT late) AS DOUBLE) AS landed_avg, CAST(avg(dur) AS DOUBLE) AS corrected_avg
+      FROM t GROUP BY batch_day, route_code)
+SELECT batch_day, route_code, landed_rows, late_rows, landed_avg, corrected_avg, corrected_avg - landed_avg AS avg_change
+FROM a WHERE late_rows > 0
+"""
+)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.functions.aggregates import count_rows
-from routepulse.functions.parsing import format_day, parse_day, utc_wall_clock
+from routepulse.functions.parsing import format_day, parse_day, parse_int32, utc_wall_clock
 from routepulse.schemas import FEED_TEXT_COLUMNS
 from routepulse.session import bounded_broadcast
 
@@ -140,3 +140,43 @@ def batch_status(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TRAF
     return counts.select(
         F.col("day").alias("batch_day"), feed_rows.alias("feed_rows"), "landed_at", status.alias("status")
     )
+
+
+def late_correction_impact(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TRAFFIC_PREFIX) -> DataFrame:
+    """Per landed day and route code with late rows: how the day's duration statistics
+    would change if the rows that arrived after landing were included.
+
+    landed_rows and late_rows count rows (NULL durations included); landed_avg and
+    corrected_avg are the unrounded means of non-NULL durations without and with the late
+    rows; avg_change is their difference. One pass over the dated feed: rows are tagged
+    late or landed against the broadcast landed days and aggregated once.
+    """
+    dated = with_day(accepted).where(F.col("day").isNotNull())
+    tagged = dated.join(_landed_lookup(listing, prefix), "day", "inner").withColumn(
+        "late", F.col("fetched_at") > F.col("landed_at_utc")
+    )
+    duration = parse_int32("duration")
+    late_d = F.when(F.col("late"), duration)
+    kept_d = F.when(~F.col("late"), duration)
+    per = tagged.groupBy(F.col("day").alias("batch_day"), "route_code").agg(
+        F.count(F.when(~F.col("late"), 1)).alias("landed_rows"),
+        F.count(F.when(F.col("late"), 1)).alias("late_rows"),
+        F.sum(kept_d.cast("long")).alias("kept_sum"),
+        F.count(kept_d).alias("kept_n"),
+        F.sum(late_d.cast("long")).alias("late_sum"),
+        F.count(late_d).alias("late_n"),
+    )
+    landed_avg = F.when(F.col("kept_n") > 0, F.col("kept_sum") / F.col("kept_n"))
+    all_n = F.col("kept_n") + F.col("late_n")
+    corrected = F.when(
+        all_n > 0, (F.coalesce(F.col("kept_sum"), F.lit(0)) + F.coalesce(F.col("late_sum"), F.lit(0))) / all_n
+    )
+    return per.where(F.col("late_rows") > 0).select(
+        "batch_day",
+        "route_code",
+        "landed_rows",
+        "late_rows",
+        landed_avg.alias("landed_avg"),
+        corrected.alias("corrected_avg"),
+        (corrected - landed_avg).alias("avg_change"),
+    )
