@@ -67,8 +67,7 @@ def build_silver_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = session_lakehouse(spark)
     lake.ensure(spark, "silver")
     t = load(spark, base_dir)
-    target = layers.silver_targets(lake, bronze_traffic_of(t), t.route_labels)[0]
-    staged_publish(spark, [target])
+    staged_publish(spark, [layers.silver_traffic_target(lake, bronze_traffic_of(t))])
     return spark.table(lake.table("silver", "traffic"))
 
 
@@ -77,8 +76,7 @@ def build_silver_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = session_lakehouse(spark)
     lake.ensure(spark, "silver")
     t = load(spark, base_dir)
-    target = layers.silver_targets(lake, bronze_traffic_of(t).limit(0), t.route_labels)[1]
-    staged_publish(spark, [target])
+    staged_publish(spark, [layers.silver_routes_target(lake, t.route_labels)])
     return spark.table(lake.table("silver", "routes"))
 
 
@@ -130,8 +128,7 @@ def append_silver_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     new = raw.join(F.broadcast(landed), "day", "left_anti")
     initial = layers.silver_traffic_frame(bronze_traffic(landing.as_raw_text(old)))
     lake.ensure(spark, "silver")
-    target = layers.silver_targets(lake, initial, t.route_labels)[0]
-    staged_publish(spark, [target])
+    staged_publish(spark, [layers.silver_traffic_target(lake, initial)])
     batch = layers.silver_traffic_frame(bronze_traffic(landing.as_raw_text(new)))
     layers.append_silver_days(spark, lake, batch)
     return spark.table(lake.table("silver", "traffic"))

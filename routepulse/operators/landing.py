@@ -32,11 +32,6 @@ def _escape(text: str) -> str:
     return text.replace(".", r"\.")
 
 
-def landed_key(day: Column, prefix: str = RAW_TRAFFIC_PREFIX, file_name: str = BATCH_FILE) -> Column:
-    """The object key under which a day is landed."""
-    return F.concat(F.lit(f"{prefix}/date="), format_day(day), F.lit(f"/{file_name}"))
-
-
 def landed_days(listing: DataFrame, prefix: str = RAW_TRAFFIC_PREFIX) -> DataFrame:
     """batch_day, size_bytes, last_modified of every exactly landed day in an object listing."""
     pattern = landed_key_pattern(prefix)
@@ -72,12 +67,6 @@ def as_raw_text(rows_with_day: DataFrame) -> DataFrame:
     )
 
 
-def missing_day_rows(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TRAFFIC_PREFIX) -> DataFrame:
-    """Accepted rows that have a day which is not landed yet (with ``day`` and ``fetched_at``)."""
-    dated = with_day(accepted).where(F.col("day").isNotNull())
-    return dated.join(_landed_lookup(listing, prefix).select("day"), "day", "left_anti")
-
-
 def raw_layer_rows(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TRAFFIC_PREFIX) -> DataFrame:
     """Rows the raw folders hold once missing days are landed (with ``day`` and ``fetched_at``).
 
