@@ -1,18 +1,17 @@
-"""JDBC source and sink for any database with a JDBC driver on the classpath.
+"""JDBC source for any database with a JDBC driver on the classpath.
 
 Reads can be split into parallel slices on a numeric, date or timestamp column; Spark adds
 ``OR column IS NULL`` to the first slice, so rows with a NULL slicing value are read too.
-Writes replace the table with batched inserts from a fixed number of writers.
 Timestamps are read back as zone-less values (``preferTimestampNTZ``), so a time of day
-stored on 1970-01-01 does not shift with the session time zone.
+stored on 1970-01-01 does not shift with the session time zone. The matching writer is
+:func:`routepulse.sinks.jdbc.jdbc_overwrite`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-INSERT_BATCH_ROWS = 5000
-WRITERS = 4
+SLICES = 4
 
 
 def jdbc_scan(
@@ -42,7 +41,7 @@ def jdbc_scan(
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", str(lower_bound))
             .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions or WRITERS))
+            .option("numPartitions", str(num_partitions or SLICES))
         )
     return reader.load()
 
@@ -57,28 +56,3 @@ def jdbc_count(spark: SparkSession, url: str, table: str, properties: dict[str,
         .load()
     )
     return int(df.first()[0])
-
-
-def jdbc_overwrite(
-    df: DataFrame,
-    url: str,
-    table: str,
-    properties: dict[str, str] | None = None,
-    batch_rows: int = INSERT_BATCH_ROWS,
-    writers: int = WRITERS,
-) -> None:
-    """Replace a database table with ``df`` using batched inserts from ``writers`` tasks.
-
-    ``truncate`` keeps the existing table definition when the database allows it."""
-    (
-        df.repartition(writers)
-        .write.format("jdbc")
-        .mode("overwrite")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("batchsize", str(batch_rows))
-        .option("numPartitions", str(writers))
-        .option("truncate", "true")
-        .options(**(properties or {}))
-        .save()
-    )
