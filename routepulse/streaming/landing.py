@@ -110,7 +110,7 @@ class DayCloser:
 def _folder_days(spark: SparkSession, root: str) -> DataFrame:
     """Days that have at least one staged Parquet file under ``root/date=<day>/``."""
     files = list_objects(spark, root, "*.parquet")
-    day = F.try_to_date(F.regexp_extract("object_key", r"(^|/)date=(\d{4}-\d{2}-\d{2})/", 2), "yyyy-MM-dd")
+    day = F.regexp_extract("object_key", r"^date=(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
     return files.select(day.alias("day")).where(F.col("day").isNotNull()).distinct()
 
 

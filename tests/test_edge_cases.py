@@ -235,3 +235,17 @@ def test_hot_day_is_split_over_several_files(spark, tmp_path):
         spark.conf.set(key, old)
     files = {d: len([f for f in os.listdir(tmp_path / "days" / d) if f.endswith(".csv")]) for d in ("date=2025-01-01", "date=2025-01-02")}
     assert files["date=2025-01-01"] > 1 and files["date=2025-01-02"] == 1
+
+
+def test_staging_folders_of_an_interrupted_write_do_not_count_as_landed(spark, tmp_path):
+    from routepulse.plans.landing import days_in_root
+
+    # Made-up leftovers: a committed day and the staging folder of a write that stopped.
+    (tmp_path / "date=2024-03-01").mkdir()
+    (tmp_path / "date=2024-03-01" / "part-0.csv").write_text("time\n08:00:00\n")
+    (tmp_path / ".spark-staging-1" / "date=2024-03-02").mkdir(parents=True)
+    (tmp_path / ".spark-staging-1" / "date=2024-03-02" / "part-0.csv").write_text("time\n08:00:00\n")
+    (tmp_path / "tmp" / "date=2024-03-03").mkdir(parents=True)
+    (tmp_path / "tmp" / "date=2024-03-03" / "part-0.csv").write_text("time\n08:00:00\n")
+    got = [r.batch_day for r in days_in_root(spark, str(tmp_path)).collect()]
+    assert got == [dt.date(2024, 3, 1)]
