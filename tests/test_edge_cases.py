@@ -249,3 +249,20 @@ def test_staging_folders_of_an_interrupted_write_do_not_count_as_landed(spark, t
     (tmp_path / "tmp" / "date=2024-03-03" / "part-0.csv").write_text("time\n08:00:00\n")
     got = [r.batch_day for r in days_in_root(spark, str(tmp_path)).collect()]
     assert got == [dt.date(2024, 3, 1)]
+
+
+@pytest.mark.parametrize("job_name", ["raw_traffic_layer", "late_rows_lost", "lateness_coverage", "fetch_arrival_stats"])
+def test_landing_results_do_not_depend_on_the_session_time_zone(spark, sf0001, job_name):
+    from routepulse.jobs import landing
+
+    job = getattr(landing, job_name)
+    key = "spark.sql.session.timeZone"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
+        spark.conf.set(key, "Asia/Kolkata")
+        kolkata = sorted(map(tuple, job(spark, sf0001).collect()), key=repr)
+    finally:
+        spark.conf.set(key, old)
+    assert utc == kolkata and len(utc) > 0
