@@ -42,7 +42,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. A larger side is returned unmarked,
-    so the join falls back to a shuffle (sort-merge, or whatever adaptive execution picks).
+    so the join falls back to a shuffle (sort-merge, or whatever adaptive execution picks);
+    there adaptive execution's skew-join handling splits the partition of a hot key.
     A proof is remembered for the same plan over the same input files, so jobs that share
     a dimension check it once; the decision changes only the join strategy, never rows.
     """
