@@ -131,6 +131,8 @@ def start_landing(
     closed day's route summary.
     """
     closer = DayCloser(raw_root, staging_root, lateness_days, summary_root, routes)
+    # An empty write creates the raw root if needed and replaces no day folder.
+    csv_partition_write(rows.sparkSession.createDataFrame([], FEED_TEXT_SCHEMA), raw_root)
     writer = rows.writeStream.foreachBatch(closer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
