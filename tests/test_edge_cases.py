@@ -266,3 +266,17 @@ def test_landing_results_do_not_depend_on_the_session_time_zone(spark, sf0001, j
     finally:
         spark.conf.set(key, old)
     assert utc == kolkata and len(utc) > 0
+
+
+def test_landing_a_listed_day_or_an_empty_day_writes_nothing(spark, sf0001, tmp_path):
+    from routepulse.jobs.common import accepted, load
+    from routepulse.operators.landing import landed_days
+    from routepulse.plans import landing as landing_runs
+
+    t = load(spark, sf0001)
+    listed = landed_days(t.raw_listing).agg(F.min("batch_day")).first()[0]
+    raw_root = str(tmp_path / "raw")
+    again = landing_runs.land_daily_batch(spark, accepted(t), t.raw_listing, raw_root, listed)
+    assert again.status == "already_landed" and again.rows.count() == 0
+    empty = landing_runs.land_daily_batch(spark, accepted(t), t.raw_listing, raw_root, dt.date(2031, 1, 1))
+    assert empty.status == "empty" and not os.path.exists(raw_root)
