@@ -168,6 +168,8 @@ def top_slowest(typed: DataFrame, k: int = 10) -> DataFrame:
     ranks = counts.select(
         "route_code", "duration", (F.coalesce(F.sum("cnt").over(w), F.lit(0)) + 1).cast("int").alias("rank")
     ).where(F.col("rank") <= k)
-    return route_durations(typed).join(bounded_broadcast(ranks), ["route_code", "duration"]).select(
+    # The cut-offs are an aggregate of the feed: adaptive execution measures them at run
+    # time and broadcasts them (at most k values per route), so no extra pass proves it.
+    return route_durations(typed).join(ranks, ["route_code", "duration"]).select(
         "route_code", "date", "time", "duration", "rank"
     )

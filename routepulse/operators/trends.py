@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.aggregates import count_rows, mean
 from routepulse.functions.parsing import hour_of_day
-from routepulse.session import bounded_broadcast
 
 
 def route_day_stats(typed: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def missing_route_days(typed: DataFrame, routes: DataFrame) -> DataFrame:
     lo, hi = span
     reporting = present.select("route_code").distinct()
     labelled = routes.where(F.col("route_code").isNotNull()).select("route_code").distinct()
-    known = labelled.join(bounded_broadcast(reporting), "route_code", "left_semi")
+    known = labelled.join(reporting, "route_code", "left_semi")
     grid = known.select("route_code", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
     return grid.join(present, ["route_code", "day"], "left_anti")
 

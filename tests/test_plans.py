@@ -18,7 +18,6 @@ def plan_of(df) -> str:
         gold.gold_daily_route_summary,
         gold.gold_hourly_traffic_summary,
         analytics.route_daily_rank,
-        analytics.top_slowest_readings,
         quality.unknown_route_codes,
         landing.raw_traffic_layer,
     ],
@@ -61,3 +60,12 @@ def test_day_filter_prunes_raw_day_folders(spark, tmp_path):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(date" in plan and "2024-03-02" in plan
     assert df.count() == 1
+
+
+@pytest.mark.parametrize("job", [analytics.top_slowest_readings, quality.unused_routes])
+def test_feed_aggregates_are_broadcast_once_measured(spark, sf0001, job):
+    df = job(spark, sf0001)
+    df.collect()
+    final = plan_of(df)
+    assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+    assert "BatchEvalPython" not in final and "ArrowEvalPython" not in final
