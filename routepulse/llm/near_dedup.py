@@ -15,7 +15,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.common import id_and_text, stored
@@ -23,6 +23,8 @@ from routepulse.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
+# Bands of the first comparison.
+FIRST_BANDS = 4
 # Documents are answered in groups of this many, which bounds a batch of shingle sets.
 ANSWER_ROWS = 500
 
@@ -121,7 +123,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns one row per document: doc_id, n_shingles, component_id (the smallest id reachable
     over links, its own included) and kept (whether that is its own id). Texts without a word
-    are linked with nothing. A pair at 80 % shares no band with a probability of 0.01 %.
+    are linked with nothing. A pair at 80 % shares no band with a probability of 0.02 %.
 
     Equal sets are joined first, so a large group of copies is one candidate. Within a group of
     candidates not all pairs are made: the group is compared with one member, the links found are
@@ -134,45 +136,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "n_shingles", "bands")
     sets = stored(sets.agg(F.min("doc_id").alias("id")), "shingle-sets")
 
-    keys = sets.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    crowds = keys.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"), F.count("*").alias("crowd"))
-    crowds = stored(crowds.where("crowd > 1"), "crowded-bands")
-    members = stored(keys.join(crowds, "band"), "band-members")
-
-    wanted = stored(members.select(F.col("id").alias("doc_id")).distinct(), "compared-documents")
-    contents = _per_text(
-        texts.join(wanted, "doc_id", "left_semi"),
-        lambda text: {"shingles": shingle_set(text).view(np.int64)},
-        "shingles array<long>",
-        pa.schema([("shingles", pa.list_(pa.int64()))]),
-    )
-    contents = stored(contents, "compared-sets")
-
-    def could_link(n: str, m: str):
-        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-    pairs = members.where("id != first.id").where(could_link("n", "first.n"))
-    links = _links(pairs.select(F.col("first.id").alias("a"), F.col("id").alias("b")), contents, percent)
-    roots = wanted.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("root"))
-    roots = _joined(roots, links)
-
-    # A crowd of two is settled by its one pair. Chance picks the members to compare with.
-    members = members.where("crowd > 2").select("band", "id", "n", "crowd", (F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)).alias("turn"))
-    picked = 1
+    def contents(members: DataFrame) -> DataFrame:
+        wanted = stored(members.select(F.col("id").alias("doc_id")).distinct(), "compared-documents")
+        shingles = pa.schema([("shingles", pa.list_(pa.int64()))])
+        found = texts.join(wanted, "doc_id", "left_semi")
+        return stored(_per_text(found, lambda t: {"shingles": shingle_set(t).view(np.int64)}, "shingles array<long>", shingles), "compared-sets")
+
+    def disputed(roots: DataFrame, bands: Column) -> DataFrame:
+        """Members of the bands that hold more than one component, with each band's first member."""
+        placed = sets.join(roots, "id").select("id", F.col("n_shingles").alias("n"), "root", F.explode(bands).alias("band"))
+        crowds = placed.groupBy("band").agg(
+            F.count("*").alias("crowd"), F.min(F.struct("id", "n", "root")).alias("first"), F.max("root").alias("last_root")
+        )
+        crowds = stored(crowds.where("first.root != last_root").drop("last_root"), "disputed-bands")
+        return stored(placed.join(crowds, "band"), "band-members")
+
+    def pairs_of(members: DataFrame, other: str) -> DataFrame:
+        """Pairs of different components whose sizes allow the similarity."""
+        n, m = F.col("n"), F.col(f"{other}.n")
+        pairs = members.where(F.col("root") != F.col(f"{other}.root")).where(100 * F.least(n, m) >= percent * F.greatest(n, m))
+        return pairs.select(F.least("id", f"{other}.id").alias("a"), F.greatest("id", f"{other}.id").alias("b"))
+
+    roots = sets.select("id", F.col("id").alias("root"))
+    # A few bands join most of a large group, so that its other bands hold one component.
+    for bands in (F.slice("bands", 1, FIRST_BANDS), F.col("bands")):
+        members = disputed(roots, bands)
+        shingles = contents(members)
+        roots = _joined(roots, _links(pairs_of(members, "first"), shingles, percent))
+
+    # Chance picks the members to compare with; a crowd of two is settled by its one pair.
+    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("crowd")
+    members, before, picked = members.where("crowd > 2").withColumn("turn", turn), 0, 4
     while True:
-        placed = members.join(roots, "id")
+        placed = members.drop("root").join(roots, "id")
         split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         members = stored(placed.join(stored(split.select("band"), "split-bands"), "band", "left_semi"), "band-members")
         if members.isEmpty():
             break
-        before, picked = picked if picked > 1 else 0, picked * 4
-        fresh = (F.col("turn") * F.col("crowd") < picked) & (F.col("turn") * F.col("crowd") >= before)
-        others = members.where(F.col("turn") * F.col("crowd") >= before)
-        chosen = members.where(fresh).select("band", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root")])
-        pairs = others.join(chosen, "band").where("root != other_root").where(could_link("n", "other_n"))
-        pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-        roots = _joined(roots, _links(pairs, contents, percent))
-        members = members.where(F.col("crowd") > picked).drop("root")
+        chosen = members.where((F.col("turn") >= before) & (F.col("turn") < picked)).select("band", F.struct("id", "n", "root").alias("other"))
+        pairs = pairs_of(members.where(F.col("turn") >= before).join(chosen, "band"), "other")
+        roots = _joined(roots, _links(pairs, shingles, percent))
+        members = members.where(F.col("crowd") > picked)
+        before, picked = picked, picked * 4
 
     component = F.coalesce("root", "id").alias("component_id")
     found = stored(sets.join(roots, "id", "left").select("set_id", component), "set-components")

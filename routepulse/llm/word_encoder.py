@@ -21,7 +21,7 @@ from routepulse.llm.lexicon import Lexicon, open_lexicon
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words that a worker remembers before it starts afresh, and texts that it answers at a time.
-REMEMBERED_WORDS, TEXTS_AT_A_TIME = 500_000, 500
+REMEMBERED_WORDS, TEXTS_AT_A_TIME = 800_000, 1_000
 # A control character that is a token of its own marks the ends of words encoded in one run.
 MARK, RUN_WORDS = "\x01", 200
 
@@ -52,10 +52,12 @@ class WordEncoder:
         self.place: dict[str, int] = {}  # of a word in ``ends``
         self.ends, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
 
-    def _remember(self, words: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
-        self.place.update(zip(words, range(len(self.ends), len(self.ends) + len(words))))
+    def _remember(self, words: list[str], sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        places = np.arange(len(self.ends), len(self.ends) + len(words))
+        self.place.update(zip(words, places.tolist()))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        return places
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word, and all ids in a row, by the tokenizer's own merges."""
@@ -72,19 +74,16 @@ class WordEncoder:
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()
         texts = words.to_pylist()
-        new = np.array([text not in self.place for text in texts], bool)
-        if self.lexicon is not None and new.any():
-            fresh = words.filter(pa.array(new))
-            rank = self.lexicon.find(fresh)
-            self._remember(fresh.filter(pa.array(rank >= 0)).to_pylist(), *self.lexicon.ids_of(rank[rank >= 0]))
-            new[np.flatnonzero(new)[rank >= 0]] = False
-        if new.any():
-            unseen = [text for text, is_new in zip(texts, new) if is_new]
-            marked = [text for text in unseen if MARK in text]
-            for group in (marked, [text for text in unseen if MARK not in text] if marked else unseen):
-                if group:
-                    self._remember(group, *self.merge(group))
-        return np.array([self.place[text] for text in texts], np.int64)
+        places = np.fromiter((self.place.get(text, 0) for text in texts), np.int64, len(texts))
+        new = np.flatnonzero(places == 0)
+        if self.lexicon is not None and len(new):
+            rank = self.lexicon.find(words.take(pa.array(new)))
+            places[new[rank >= 0]] = self._remember([texts[i] for i in new[rank >= 0]], *self.lexicon.ids_of(rank[rank >= 0]))
+            new = new[rank < 0]
+        if len(new):
+            unseen = [texts[i] for i in new]
+            places[new] = self._remember(unseen, *self.merge(unseen))
+        return places
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of every text; a missing text has none."""
@@ -118,12 +117,25 @@ def encoded(text: Column, tokenizer_path: str, lexicon_name: str | None = None)
     return encode(text)
 
 
+@lru_cache
+def token_texts(tokenizer_path: str) -> pa.Array:
+    tokenizer = load_tokenizer(tokenizer_path)
+    return pa.array([tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values()) + 1)], pa.string())
+
+
 def decoded(ids: Column, tokenizer_path: str) -> Column:
-    """The text that the tokenizer gives back for a column of ids, special tokens included."""
+    """The text that the tokenizer gives back for a column of ids, special tokens included.
+
+    A tokenizer without a decoder of its own puts a space between tokens.
+    """
 
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(tokenizer_path)
+        if tokenizer.decoder is None:
+            tokens = token_texts(tokenizer_path).take(batch.flatten())
+            offsets = batch.offsets.to_numpy()
+            return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), tokens), " ")
         return pa.array([tokenizer.decode(x.as_py() or [], skip_special_tokens=False) for x in batch], pa.string())
 
     return decode(ids)
