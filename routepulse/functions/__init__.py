@@ -1,33 +1 @@
-"""Scalar and aggregate column expressions: the bronze typing rules, calendar helpers and
-exact means."""
-
-from routepulse.functions.aggregates import count_rows, exact_decimal_mean, mean, rounded_quotient
-from routepulse.functions.parsing import (
-    day_start,
-    format_day,
-    hour_of_day,
-    parse_day,
-    parse_decimal,
-    parse_int32,
-    parse_time_of_day,
-    previous_day,
-    strict,
-    utc_wall_clock,
-)
-
-__all__ = [
-    "count_rows",
-    "day_start",
-    "exact_decimal_mean",
-    "format_day",
-    "hour_of_day",
-    "mean",
-    "parse_day",
-    "parse_decimal",
-    "parse_int32",
-    "parse_time_of_day",
-    "previous_day",
-    "rounded_quotient",
-    "strict",
-    "utc_wall_clock",
-]
+"""Column expressions: the bronze typing rules, calendar helpers and exact means."""

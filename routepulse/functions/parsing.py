@@ -12,13 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day: four-digit year, one- or two-digit month and day, '-' separators.
-DAY_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+DAY_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 # A time of day: two-digit hour 00-23, minute 00-59, second 00-59.
-TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 # A whole number with an optional sign.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # A plain decimal number: optional sign, digits, optional point followed by digits.
-DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

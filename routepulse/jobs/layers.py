@@ -18,7 +18,7 @@ from routepulse.operators.summaries import daily_route_summary
 from routepulse.operators.typing import bronze_traffic
 from routepulse.plans import layers
 from routepulse.schemas import FEED_TEXT_SCHEMA, ROUTES_SCHEMA
-from routepulse.session import bounded_broadcast, fresh_work_dir
+from routepulse.session import fresh_work_dir
 from routepulse.sinks.catalog import staged_publish
 from routepulse.sinks.files import csv_partition_write
 from routepulse.sources.csv import partitioned_scan
@@ -124,8 +124,8 @@ def append_silver_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = session_lakehouse(spark)
     raw = landing.raw_layer_rows(accepted(t), t.raw_listing)
     landed = landing.landed_days(t.raw_listing).select(F.col("batch_day").alias("day"))
-    old = raw.join(bounded_broadcast(landed), "day", "left_semi")
-    new = raw.join(bounded_broadcast(landed), "day", "left_anti")
+    old = raw.join(landed, "day", "left_semi")
+    new = raw.join(landed, "day", "left_anti")
     initial = layers.silver_traffic_frame(bronze_traffic(landing.as_raw_text(old)))
     lake.ensure(spark, "silver")
     staged_publish(spark, [layers.silver_traffic_target(lake, initial)])

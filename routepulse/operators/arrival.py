@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from routepulse.functions.aggregates import count_rows
 from routepulse.functions.parsing import day_start, parse_day, parse_time_of_day
 from routepulse.operators.guard import fetch_verdicts
-from routepulse.session import bounded_broadcast
+
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -40,7 +40,7 @@ def fetch_arrival_stats(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     how many were for days at least two days past, and the day range among them."""
     ok = fetch_verdicts(fetches).where("accepted").select("fetch_id", "fetched_at")
     per_fetch = (
-        rows.join(bounded_broadcast(ok), "fetch_id")
+        rows.join(ok, "fetch_id")
         .withColumn("day", parse_day("date"))
         .groupBy("fetch_id")
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse.functions.aggregates import count_rows
-from routepulse.session import bounded_broadcast, cut_lineage
+from routepulse.session import cut_lineage
 
 
 def route_durations(typed: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _moments(values: DataFrame) -> DataFrame:
     return spread
 
 
-def trimmed_mean(typed: DataFrame, z: float = 3.0, max_rounds: int = 10_000) -> DataFrame:
+def trimmed_mean(typed: DataFrame, z: float = 3.0) -> DataFrame:
     """Per route, repeatedly drop values more than ``z`` population standard deviations from
     the mean of the kept values, until a round drops nothing.
 
@@ -108,8 +108,8 @@ def trimmed_mean(typed: DataFrame, z: float = 3.0, max_rounds: int = 10_000) ->
         )
     )
     state = cut_lineage(_moments(values).withColumn("rounds", F.lit(1)))
-    for _ in range(max_rounds):
-        bounds = bounded_broadcast(state.select("route_code", "m", "s"))
+    while True:  # every round removes a value, so the rounds end
+        bounds = state.select("route_code", "m", "s")
         tagged = values.join(bounds, "route_code")
         out = F.col("alive") & (F.abs(F.col("duration") - F.col("m")) > F.lit(z) * F.col("s"))
         changed = tagged.where(out).select("route_code").distinct()
@@ -132,8 +132,6 @@ def trimmed_mean(typed: DataFrame, z: float = 3.0, max_rounds: int = 10_000) ->
                 (F.col("rounds") + F.coalesce("stepped", F.lit(0))).alias("rounds"),
             )
         )
-    else:
-        raise RuntimeError(f"trimmed mean did not settle within {max_rounds} rounds")
     totals = values.groupBy("route_code").agg(F.sum("cnt").alias("total"))
     return state.join(totals, "route_code").select(
         "route_code",
@@ -146,18 +144,21 @@ def trimmed_mean(typed: DataFrame, z: float = 3.0, max_rounds: int = 10_000) ->
 
 
 def temperature_correlation(typed: DataFrame) -> DataFrame:
-    """Pearson correlation of temperature and duration per route over rows having both."""
+    """Pearson correlation of temperature and duration per route over rows having both; NULL
+    with fewer than two rows or when either value never changes."""
     pairs = typed.where(
         F.col("route_code").isNotNull() & F.col("temp").isNotNull() & F.col("duration").isNotNull()
     ).select("route_code", F.col("temp").cast("double").alias("t"), F.col("duration").cast("double").alias("d"))
     agg = pairs.groupBy("route_code").agg(
         count_rows().alias("pairs"),
-        F.corr("t", "d").alias("r"),
+        F.covar_pop("t", "d").alias("cov"),
         F.var_pop("t").alias("vt"),
         F.var_pop("d").alias("vd"),
     )
     ok = (F.col("pairs") >= 2) & (F.col("vt") > 0) & (F.col("vd") > 0)
-    return agg.select("route_code", "pairs", F.when(ok, F.col("r")).alias("correlation"))
+    r = F.col("cov") / (F.sqrt("vt") * F.sqrt("vd"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))  # rounding can pass 1 by a little
+    return agg.select("route_code", "pairs", F.when(ok, bounded).alias("correlation"))
 
 
 def top_slowest(typed: DataFrame, k: int = 10) -> DataFrame:
@@ -166,8 +167,8 @@ def top_slowest(typed: DataFrame, k: int = 10) -> DataFrame:
     counts = duration_counts(typed)
     w = Window.partitionBy("route_code").orderBy(F.col("duration").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
-        "route_code", "duration", (F.coalesce(F.sum("cnt").over(w), F.lit(0)) + 1).cast("int").alias("rank")
-    ).where(F.col("rank") <= k)
+        "route_code", "duration", (F.coalesce(F.sum("cnt").over(w), F.lit(0)) + 1).alias("rank")
+    ).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
     # The cut-offs are an aggregate of the feed: adaptive execution measures them at run
     # time and broadcasts them (at most k values per route), so no extra pass proves it.
     return route_durations(typed).join(ranks, ["route_code", "duration"]).select(

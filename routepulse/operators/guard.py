@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routepulse.session import bounded_broadcast
+
 
 # Leading white space and byte-order marks removed before looking for markup.
 _LEADING_BLANKS = r"^[\s\x{FEFF}]+"
@@ -71,8 +71,8 @@ def file_verdicts(spark: SparkSession, path: str) -> DataFrame:
 def accepted_rows(rows: DataFrame, fetches: DataFrame) -> DataFrame:
     """Feed rows whose download was accepted, with that download's ``fetched_at``.
 
-    The downloads table is tiny (two a day), so it is broadcast after a size check and the
-    feed is never shuffled for this join; rows naming no download are dropped.
+    The downloads table is tiny (two a day), so Spark broadcasts it and the
+    feed is not shuffled for this join; rows naming no download are dropped.
     """
-    ok = bounded_broadcast(accepted_fetches(fetches))
+    ok = accepted_fetches(fetches)
     return rows.join(ok, "fetch_id", "inner")

@@ -6,7 +6,7 @@ uploads, markers, copies and other date spellings do not count. A landed day is
 reopened, so rows that reach the feed after their day was landed are lost to the raw
 layer; :func:`late_rows_lost` counts them.
 
-All joins here are against one row per day, which is broadcast after a size check.
+All joins here are against one row per day, which Spark broadcasts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from routepulse.functions.aggregates import count_rows
 from routepulse.functions.parsing import format_day, parse_day, parse_int32, utc_wall_clock
 from routepulse.schemas import FEED_TEXT_COLUMNS
-from routepulse.session import bounded_broadcast
+
 
 RAW_TRAFFIC_PREFIX = "daily_raw/traffic"
 BATCH_FILE = "traffic.csv"
@@ -25,7 +25,7 @@ BATCH_FILE = "traffic.csv"
 
 def landed_key_pattern(prefix: str = RAW_TRAFFIC_PREFIX, file_name: str = BATCH_FILE) -> str:
     """Regular expression of an exact landed key; group 1 is the folder's date."""
-    return rf"^{_escape(prefix)}/date=(\d{{4}}-\d{{2}}-\d{{2}})/{_escape(file_name)}$"
+    return rf"^{_escape(prefix)}/date=(\d{{4}}-\d{{2}}-\d{{2}})/{_escape(file_name)}\z"
 
 
 def _escape(text: str) -> str:
@@ -57,7 +57,7 @@ def _landed_lookup(listing: DataFrame, prefix: str) -> DataFrame:
         F.col("batch_day").alias("day"),
         utc_wall_clock("last_modified").alias("landed_at_utc"),
     )
-    return bounded_broadcast(landed)
+    return landed
 
 
 def as_raw_text(rows_with_day: DataFrame) -> DataFrame:
@@ -116,9 +116,7 @@ def batch_status(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TRAF
     span = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day")
     )
-    landed = bounded_broadcast(
-        landed_days(listing, prefix).select(F.col("batch_day").alias("day"), F.col("last_modified").alias("landed_at"))
-    )
+    landed = landed_days(listing, prefix).select(F.col("batch_day").alias("day"), F.col("last_modified").alias("landed_at"))
     counts = span.join(per_day, "day", "left").join(landed, "day", "left")
     feed_rows = F.coalesce(F.col("feed_rows"), F.lit(0).cast("long"))
     status = (

@@ -1,32 +1,11 @@
-"""Small general transforms: column conversion and removal, day slices, rebalancing before
-a write, row counts and a preview in a repeatable order."""
+"""Rebalancing before a write, partition sizes and row counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def convert_columns(df: DataFrame, conversions: dict[str, Column]) -> DataFrame:
-    """Replace columns in place by the given expressions; other columns pass through."""
-    return df.withColumns(conversions)
-
-
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Remove columns (missing names are ignored)."""
-    return df.drop(*names)
-
-
-def select_rename(df: DataFrame, columns: list[str | tuple[str, str]]) -> DataFrame:
-    """Keep columns in the given order; a (source, target) pair renames one."""
-    return df.select(*[F.col(c) if isinstance(c, str) else F.col(c[0]).alias(c[1]) for c in columns])
-
-
-def day_slice(df: DataFrame, date_col: str, day) -> DataFrame:
-    """Rows whose (typed) date equals ``day``; NULL dates never match."""
-    return df.where(F.col(date_col) == F.lit(day).cast("date"))
-
-
 def rebalance(df: DataFrame, n: int = 4) -> DataFrame:
     """Spread rows evenly over ``n`` partitions (round robin), e.g. for ``n`` writers."""
     return df.repartition(n)
@@ -40,11 +19,3 @@ def partition_sizes(df: DataFrame) -> DataFrame:
 def row_count(df: DataFrame) -> DataFrame:
     """The ungrouped row count as a one-row DataFrame (``rows``)."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
-    """``n`` rows; with ``order_by`` the first ``n`` in that order (NULLs first), so the
-    answer is repeatable. Spark keeps only ``n`` rows per task before merging."""
-    if order_by:
-        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-    return df.limit(n)

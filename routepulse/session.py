@@ -1,22 +1,17 @@
-"""Session-level helpers: the shared work folder, size-checked broadcasts and lineage cuts."""
+"""Session-level helpers: the shared work folder and lineage cuts."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (rows) that is broadcast to every task; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach. Only a local
-    session without one gets a fresh temporary folder, as in tests.
+    session without one gets a fresh folder under its warehouse, as in tests.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -24,7 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="routepulse-checkpoints-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
@@ -34,27 +29,6 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/routepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Size proofs already made in this process, keyed by (plan, input files, bound).
-_PROVEN: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned unmarked,
-    so the join falls back to a shuffle (sort-merge, or whatever adaptive execution picks);
-    there adaptive execution's skew-join handling splits the partition of a hot key.
-    A proof is remembered for the same plan over the same input files, so jobs that share
-    a dimension check it once; the decision changes only the join strategy, never rows.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _PROVEN.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _PROVEN[key] = small
-    return F.broadcast(df) if small else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a plan that reads it.
 

@@ -32,7 +32,7 @@ from routepulse.operators.enrich import enriched_readings
 from routepulse.operators.landing import with_day
 from routepulse.operators.summaries import daily_route_summary
 from routepulse.operators.typing import bronze_traffic
-from routepulse.plans.landing import days_in_root
+from routepulse.plans.landing import commit_days, days_in_root
 from routepulse.schemas import FEED_TEXT_COLUMNS, FEED_TEXT_SCHEMA
 from routepulse.sinks.files import csv_partition_write, list_objects
 from routepulse.sources.csv import partitioned_scan
@@ -105,6 +105,7 @@ class DayCloser:
                 .partitionBy("date")
                 .parquet(self.summary_root)
             )
+        commit_days(spark, self.raw_root)  # last, so that a stop before it repeats both writes
 
 
 def _folder_days(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from routepulse.functions.aggregates import count_rows
 from routepulse.functions.parsing import hour_of_day
 from routepulse.operators.typing import type_traffic
 from routepulse.schemas import HOURLY_SUMMARY_COLUMNS
-from routepulse.session import bounded_broadcast
+
 
 
 def _start(df: DataFrame, fn, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
@@ -36,7 +36,7 @@ def hourly_partials(rows: DataFrame, routes: DataFrame) -> DataFrame:
     labels = routes.where(F.col("route_code").isNotNull()).select(
         "route_code", F.col("label_full").alias("route_name")
     )
-    typed = type_traffic(rows).join(bounded_broadcast(labels), "route_code", "left")
+    typed = type_traffic(rows).join(labels, "route_code", "left")
     return typed.groupBy("route_code", "route_name", hour_of_day("time").alias("hour_of_day")).agg(
         count_rows().alias("total_records"),
         F.sum(F.col("duration").cast("long")).alias("dur_sum"),
@@ -81,8 +81,8 @@ class _NewCodes:
         if batch_id > 0:
             known = _read_or_none(spark, self.target)
             if known is not None:
-                fresh = fresh.join(known.select("route_code"), "route_code", "left_anti")
-        # A replayed batch id writes its own folder again, so a restart never repeats a code.
+                fresh = fresh.join(known.where(F.col("batch") != batch_id).select("route_code"), "route_code", "left_anti")
+        # A replayed batch ignores and rewrites its own folder, so a restart neither repeats nor loses a code.
         fresh.write.mode("overwrite").parquet(f"{self.target}/batch={batch_id}")
 
 
@@ -101,7 +101,7 @@ def start_unknown_code_alerts(
     """Append to ``target`` each route code that matches no label exactly, once, with the
     first download that carried it (earliest fetched_at, then smallest fetch_id)."""
     labels = routes.where(F.col("route_code").isNotNull()).select("route_code").distinct()
-    unknown = rows.where(F.col("route_code").isNotNull()).join(bounded_broadcast(labels), "route_code", "left_anti")
+    unknown = rows.where(F.col("route_code").isNotNull()).join(labels, "route_code", "left_anti")
     first = unknown.groupBy("route_code").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("first"))
     return _start(first, _NewCodes(target), checkpoint, "update", available_now)
 

@@ -129,6 +129,16 @@ def test_day_in_folder_and_file_does_not_shift_columns(spark, tmp_path):
     assert tuple(back.first()) == ROW
 
 
+def test_folders_of_both_layouts_read_as_one_table(spark, tmp_path):
+    folder = tmp_path / "raw" / "date=2024-03-01"
+    folder.mkdir(parents=True)
+    (folder / "traffic.csv").write_text(",".join(FEED_TEXT_COLUMNS) + "\n" + ",".join(ROW) + "\n")
+    later = ("2024-03-02", *ROW[1:])
+    csv_partition_write(_text(spark, [later]), str(tmp_path / "raw"))
+    back = partitioned_scan(spark, str(tmp_path / "raw"), FEED_TEXT_SCHEMA)
+    assert sorted(map(tuple, back.collect())) == [ROW, later]
+
+
 def test_short_and_long_rows_are_padded_or_cut(spark, tmp_path):
     path = tmp_path / "routes.csv"
     path.write_text("route_code,label_full,label_short,map_link,accuweather_station\nA,Alpha\nB,Beta,b,m,s,extra\n")
@@ -240,9 +250,11 @@ def test_hot_day_is_split_over_several_files(spark, tmp_path):
 def test_staging_folders_of_an_interrupted_write_do_not_count_as_landed(spark, tmp_path):
     from routepulse.plans.landing import days_in_root
 
-    # Made-up leftovers: a committed day and the staging folder of a write that stopped.
+    # Made-up leftovers: a committed day, a day without its last file and a staging folder.
     (tmp_path / "date=2024-03-01").mkdir()
-    (tmp_path / "date=2024-03-01" / "part-0.csv").write_text("time\n08:00:00\n")
+    (tmp_path / "date=2024-03-01" / "traffic.csv").write_text("time\n08:00:00\n")
+    (tmp_path / "date=2024-03-04").mkdir()
+    (tmp_path / "date=2024-03-04" / "part-0.csv").write_text("time\n08:00:00\n")
     (tmp_path / ".spark-staging-1" / "date=2024-03-02").mkdir(parents=True)
     (tmp_path / ".spark-staging-1" / "date=2024-03-02" / "part-0.csv").write_text("time\n08:00:00\n")
     (tmp_path / "tmp" / "date=2024-03-03").mkdir(parents=True)
@@ -280,3 +292,34 @@ def test_landing_a_listed_day_or_an_empty_day_writes_nothing(spark, sf0001, tmp_
     assert again.status == "already_landed" and again.rows.count() == 0
     empty = landing_runs.land_daily_batch(spark, accepted(t), t.raw_listing, raw_root, dt.date(2031, 1, 1))
     assert empty.status == "empty" and not os.path.exists(raw_root)
+
+
+def test_landed_days_are_recognised_and_half_written_days_are_landed_again(spark, tmp_path):
+    from routepulse.plans.landing import land_missing_days
+
+    root, listing = str(tmp_path / "raw"), spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp")
+    rows = _text(spark, [ROW, ("2024-03-02", *ROW[1:])])
+    assert land_missing_days(spark, rows, listing, root).rows.count() == 2
+    assert sorted(os.listdir(f"{root}/date=2024-03-01"))[-1] == "traffic.csv"
+    assert land_missing_days(spark, rows, listing, root).rows.count() == 0
+    os.rename(f"{root}/date=2024-03-02/traffic.csv", f"{root}/date=2024-03-02/part-9.csv")
+    assert land_missing_days(spark, rows, listing, root).rows.count() == 1
+    assert partitioned_scan(spark, root, FEED_TEXT_SCHEMA).count() == 2
+
+
+def test_a_line_break_after_a_value_is_no_part_of_it(spark):
+    got = spark.createDataFrame([("1\n", "08:00:00\n")], "n string, t string").select(parse_int32("n"), parse_time_of_day("t"))
+    assert tuple(got.first()) == (None, None)
+
+
+def test_a_replayed_batch_keeps_its_alerts(spark, tmp_path):
+    from routepulse.streaming.summaries import _NewCodes, read_alerts
+
+    def batch(*codes):
+        return spark.createDataFrame([(c, (1, dt.datetime(2024, 3, 1))) for c in codes], "route_code string, first struct<fetch_id long, fetched_at timestamp_ntz>")
+
+    alerts = _NewCodes(str(tmp_path / "alerts"))
+    alerts(batch("X"), 0)
+    for _ in range(2):
+        alerts(batch("X", "Y"), 1)
+    assert sorted(r.route_code for r in read_alerts(spark, alerts.target).collect()) == ["X", "Y"]

@@ -105,3 +105,21 @@ def test_profile_clusters_cover_every_route(spark, sf001):
     assert len(routes) == len(got) > 0
     assert {r.cluster for r in got} <= set(range(4))
     assert all(0 <= r.peak_hour <= 23 and r.distance_to_centre >= 0 for r in got)
+
+
+def test_correlation_of_constant_and_of_two_readings(spark):
+    from routepulse.operators.distribution import temperature_correlation
+
+    rows = [("flat", 20.0, 5), ("flat", 20.0, 9), ("pair", 0.1, 7), ("pair", 0.3, 8), ("one", 1.0, 1)]  # made up
+    got = temperature_correlation(spark.createDataFrame(rows, "route_code string, temp double, duration int"))
+    assert {r.route_code: r.correlation for r in got.collect()} == {"flat": None, "pair": 1.0, "one": None}
+
+
+def test_one_route_and_a_zero_mean_are_clustered(spark):
+    from routepulse.operators.models import route_profile_clusters
+
+    rows = [("A", 0), ("B", 0)]  # made up
+    table = spark.createDataFrame(rows, "route_code string, duration int")
+    table = table.selectExpr("*", "DATE'2024-03-01' AS date", "TIMESTAMP_NTZ'1970-01-01 08:00:00' AS time")
+    for routes in (table, table.where("route_code = 'A'")):
+        assert {(r.cluster, r.distance_to_centre) for r in route_profile_clusters(routes).collect()} == {(0, 0.0)}
