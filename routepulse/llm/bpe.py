@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routepulse.llm.common import id_and_text
+from routepulse.llm.common import id_and_text, stored
 from routepulse.llm.lexicon import compile_lexicon, share_lexicon
 from routepulse.llm.word_encoder import TEXTS_AT_A_TIME, WordEncoder, decoded, default_tokenizer, encoded, load_tokenizer
 
@@ -35,12 +35,20 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None, size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words of ``docs``; returns the lexicon's name.
+    """Compile the most frequent words of ``docs``, at most ``size``; returns the lexicon's name.
 
     The size only decides how many words are looked up rather than merged, never a result.
+    Words are taken by classes of similar frequency, so that no more than ``size`` are collected.
     """
-    counts = word_counts(docs.select(F.coalesce(text_col, F.lit(""))))
-    words = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counts = stored(word_counts(docs.select(F.coalesce(text_col, F.lit("")))).where("n > 1"), "word-counts")
+    counts = counts.select("word", F.floor(F.log2("n") * 8).alias("class"))
+    lowest, taken = None, 0
+    for row in sorted(counts.groupBy("class").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > size:
+            break
+        lowest = row["class"]
+    words = [] if lowest is None else [r.word for r in counts.where(F.col("class") >= lowest).collect()]
     merged = WordEncoder(load_tokenizer(tokenizer or default_tokenizer())).merge(words)
     return share_lexicon(docs.sparkSession, compile_lexicon(words, *merged))
 
