@@ -10,25 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.common import id_and_text, stored
 from routepulse.llm.lexicon import compile_lexicon, share_lexicon
-from routepulse.llm.word_encoder import TEXTS_AT_A_TIME, WordEncoder, decoded, default_tokenizer, encoded, load_tokenizer
+from routepulse.llm.word_encoder import TEXTS_AT_A_TIME, WordEncoder, decoded, default_tokenizer, encoded, split_words
 
 LEXICON_WORDS = 100_000
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts of a one-column table; words are split at ASCII white space."""
+def word_counts(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """(word, n) over all texts of a one-column table, with words as the encoder looks them up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 10 * TEXTS_AT_A_TIME):
-                words = pc.ascii_split_whitespace(batch.column(0).slice(i, 10 * TEXTS_AT_A_TIME)).flatten()
-                found = words.value_counts()
+                found = split_words(batch.column(0).slice(i, 10 * TEXTS_AT_A_TIME), tokenizer).flatten().value_counts()
                 yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -40,7 +38,8 @@ def build_lexicon(docs: DataFrame, text_col: str = "text", tokenizer: str | None
     The size only decides how many words are looked up rather than merged, never a result.
     Words are taken by classes of similar frequency, so that no more than ``size`` are collected.
     """
-    counts = stored(word_counts(docs.select(F.coalesce(text_col, F.lit("")))).where("n > 1"), "word-counts")
+    tokenizer = tokenizer or default_tokenizer()
+    counts = stored(word_counts(docs.select(text_col), tokenizer).where("n > 1"), "word-counts")
     counts = counts.select("word", F.floor(F.log2("n") * 8).alias("class"))
     lowest, taken = None, 0
     for row in sorted(counts.groupBy("class").count().collect(), reverse=True):
@@ -49,7 +48,7 @@ def build_lexicon(docs: DataFrame, text_col: str = "text", tokenizer: str | None
             break
         lowest = row["class"]
     words = [] if lowest is None else [r.word for r in counts.where(F.col("class") >= lowest).collect()]
-    merged = WordEncoder(load_tokenizer(tokenizer or default_tokenizer())).merge(words)
+    merged = WordEncoder(tokenizer).merge(words)
     return share_lexicon(docs.sparkSession, compile_lexicon(words, *merged))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from routepulse.llm.lexicon import Lexicon, open_lexicon
 
@@ -24,6 +24,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS, TEXTS_AT_A_TIME = 800_000, 1_000
 # A control character that is a token of its own marks the ends of words encoded in one run.
 MARK, RUN_WORDS = "\x01", 200
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# ASCII punctuation right after a letter or digit.
+PUNCTUATED = rf"([{LETTERS}0-9])([!-/:-@\[-`{{-~])"
 
 
 def default_tokenizer() -> str:
@@ -40,12 +43,52 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache
+def folds_words(path: str) -> bool:
+    """Whether the tokenizer ignores case and always cuts between a letter and punctuation."""
+    tokenizer = load_tokenizer(path)
+
+    def same(a: str, b: str) -> bool:
+        return tokenizer.encode(a, add_special_tokens=False).ids == tokenizer.encode(b, add_special_tokens=False).ids
+
+    marks = [chr(i) for i in range(33, 127) if not chr(i).isalnum()]
+    return all(same(f"Ab{m}Cd9{m}{m} {LETTERS}{m}", f"ab {m}cd9 {m}{m} {LETTERS} {m}") for m in marks)
+
+
+def split_words(texts: pa.Array, path: str) -> pa.Array:
+    """The words of every text, whose ids in a row are the text's ids.
+
+    If the tokenizer allows it, A-Z is lower-cased and punctuation parted from the word before,
+    which leaves far fewer distinct words. Texts that may hold a special token stay as they are.
+    """
+    texts = pc.fill_null(texts, "")
+    special = [t.content for t in load_tokenizer(path).get_added_tokens_decoder().values()]
+    if folds_words(path) and not any(pc.any(pc.match_substring(texts, s, ignore_case=True)).as_py() for s in special):
+        texts = pc.replace_substring_regex(pc.ascii_lower(texts), PUNCTUATED, r"\1 \2")
+    return pc.ascii_split_whitespace(texts)
+
+
+@lru_cache
+def letter_tokenizer(path: str) -> Tokenizer | None:
+    """The same merges without the search for word boundaries, for words of ``LETTERS`` alone.
+
+    None if the tokenizer treats such words in another way.
+    """
+    plain = Tokenizer.from_file(path)
+    plain.normalizer = normalizers.Sequence([])
+    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), byte_level])
+    probe = f"{LETTERS} {MARK} {LETTERS[::-1]} {' '.join(LETTERS)}"
+    found = [t.encode(probe, add_special_tokens=False).ids for t in (plain, load_tokenizer(path))]
+    return plain if found[0] == found[1] else None
+
+
 class WordEncoder:
     """Encodes texts word by word; words of the lexicon are looked up, others are merged."""
 
-    def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon | None = None):
-        self.tokenizer, self.lexicon = tokenizer, lexicon
-        self.mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    def __init__(self, path: str, lexicon: Lexicon | None = None):
+        self.path, self.lexicon = path, lexicon
+        self.mark = load_tokenizer(path).encode(MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -61,11 +104,14 @@ class WordEncoder:
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word, and all ids in a row, by the tokenizer's own merges."""
+        tokenizer = load_tokenizer(self.path)
         if len(self.mark) != 1 or any(MARK in word for word in words):
-            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
             return np.array([len(x.ids) for x in found], np.int64), np.array([i for x in found for i in x.ids], np.int64)
         runs = [f" {MARK} ".join([*words[i : i + RUN_WORDS], ""]) for i in range(0, len(words), RUN_WORDS)]
-        ids = np.array([i for x in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False) for i in x.ids], np.int64)
+        if words and (plain := letter_tokenizer(self.path)) and not "".join(words).strip(LETTERS):
+            tokenizer = plain
+        ids = np.array([i for x in tokenizer.encode_batch_fast(runs, add_special_tokens=False) for i in x.ids], np.int64)
         ends = np.flatnonzero(ids == self.mark[0])
         return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
 
@@ -80,9 +126,11 @@ class WordEncoder:
             rank = self.lexicon.find(words.take(pa.array(new)))
             places[new[rank >= 0]] = self._remember([texts[i] for i in new[rank >= 0]], *self.lexicon.ids_of(rank[rank >= 0]))
             new = new[rank < 0]
-        if len(new):
-            unseen = [texts[i] for i in new]
-            places[new] = self._remember(unseen, *self.merge(unseen))
+        letters = pc.match_substring_regex(words.take(pa.array(new)), f"^[{LETTERS}]+$").to_numpy(zero_copy_only=False)
+        for part in (new[letters], new[~letters]):
+            if len(part):
+                unseen = [texts[i] for i in part]
+                places[part] = self._remember(unseen, *self.merge(unseen))
         return places
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -91,7 +139,7 @@ class WordEncoder:
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split_words(texts, self.path)
         coded = words.flatten().dictionary_encode()
         place = self._learn(coded.dictionary)[coded.indices.to_numpy()]
         first, size = self.ends[place - 1], self.ends[place] - self.ends[place - 1]
@@ -104,7 +152,7 @@ class WordEncoder:
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_path: str, lexicon_name: str | None = None) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
-    return WordEncoder(load_tokenizer(tokenizer_path), open_lexicon(lexicon_name) if lexicon_name else None)
+    return WordEncoder(tokenizer_path, open_lexicon(lexicon_name) if lexicon_name else None)
 
 
 def encoded(text: Column, tokenizer_path: str, lexicon_name: str | None = None) -> Column:
