@@ -179,7 +179,7 @@ MISSING_ROUTE_DAYS_SQL = (
     "WITH "
     + TYPED_CTE
     + """,
-p AS (SELECT DISTINCT route_code, date FROM typed WHERE route_code IS NOT NULL AND date IS NOT NULL),
+p AS (SELECT DISTINCT route_code, date FROM typed),
 span AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS day FROM p),
 known AS (SELECT DISTINCT route_code FROM route_labels
           WHERE route_code IS NOT NULL AND route_code IN (SELECT route_code FROM p))

@@ -17,7 +17,7 @@ from routepulse.operators.enrich import enriched_readings
 from routepulse.operators.summaries import daily_route_summary
 from routepulse.operators.typing import bronze_traffic
 from routepulse.plans import layers
-from routepulse.schemas import FEED_TEXT_SCHEMA, ROUTES_SCHEMA
+from routepulse.schemas import FEED_TEXT_SCHEMA, ROUTES_SCHEMA, SILVER_TRAFFIC_COLUMNS
 from routepulse.session import fresh_work_dir
 from routepulse.sinks.catalog import staged_publish
 from routepulse.sinks.files import csv_partition_write
@@ -68,7 +68,7 @@ def build_silver_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     lake.ensure(spark, "silver")
     t = load(spark, base_dir)
     staged_publish(spark, [layers.silver_traffic_target(lake, bronze_traffic_of(t))])
-    return spark.table(lake.table("silver", "traffic"))
+    return spark.table(lake.table("silver", "traffic")).select(*SILVER_TRAFFIC_COLUMNS)
 
 
 def build_silver_routes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def append_silver_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     staged_publish(spark, [layers.silver_traffic_target(lake, initial)])
     batch = layers.silver_traffic_frame(bronze_traffic(landing.as_raw_text(new)))
     layers.append_silver_days(spark, lake, batch)
-    return spark.table(lake.table("silver", "traffic"))
+    return spark.table(lake.table("silver", "traffic")).select(*SILVER_TRAFFIC_COLUMNS)
 
 
 def scan_landed_folders(spark: SparkSession, base_dir: str) -> DataFrame:

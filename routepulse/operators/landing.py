@@ -11,7 +11,7 @@ All joins here are against one row per day, which Spark broadcasts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routepulse.functions.aggregates import count_rows
@@ -106,18 +106,22 @@ def batch_day_rows(accepted: DataFrame, day: Column) -> DataFrame:
 
 def batch_status(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TRAFFIC_PREFIX) -> DataFrame:
     """For every calendar day between the first and last feed day: feed rows, landed time
-    and the status a landing run would report (already_landed, written or empty)."""
+    and the status a landing run would report (already_landed, written or empty).
+
+    Days without rows are filled in between one counted day and the next, so the feed is read
+    once; that window runs over one row per calendar day.
+    """
     per_day = (
         with_day(accepted)
         .where(F.col("day").isNotNull())
         .groupBy("day")
         .agg(count_rows().alias("feed_rows"))
     )
-    span = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("day")
-    )
+    last = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    filled = per_day.withColumn("last", last).select("*", F.explode(F.sequence("day", "last")).alias("at"))
+    span = filled.select(F.col("at").alias("day"), F.when(F.col("at") == F.col("day"), F.col("feed_rows")).alias("feed_rows"))
     landed = landed_days(listing, prefix).select(F.col("batch_day").alias("day"), F.col("last_modified").alias("landed_at"))
-    counts = span.join(per_day, "day", "left").join(landed, "day", "left")
+    counts = span.join(landed, "day", "left")
     feed_rows = F.coalesce(F.col("feed_rows"), F.lit(0).cast("long"))
     status = (
         F.when(F.col("landed_at").isNotNull(), F.lit("already_landed"))

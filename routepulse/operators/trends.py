@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from routepulse.functions.aggregates import count_rows, mean
 from routepulse.functions.parsing import hour_of_day
+from routepulse.session import cut_lineage
 
 
 def route_day_stats(typed: DataFrame) -> DataFrame:
@@ -138,17 +139,16 @@ def reading_gaps(typed: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
 
 def missing_route_days(typed: DataFrame, routes: DataFrame) -> DataFrame:
     """(route, day) pairs within the feed's span on which a labelled route that reports at
-    all sent nothing. The span is two dates; the grid is generated per route."""
-    present = (
-        typed.where(F.col("route_code").isNotNull() & F.col("date").isNotNull())
-        .groupBy("route_code", "date")
-        .agg(F.lit(1).alias("x"))
-        .select("route_code", F.col("date").alias("day"))
-    )
-    span = present.agg(F.min("day"), F.max("day")).first()
-    if span is None or span[0] is None:
+    all sent nothing.
+
+    Rows without a route still widen the span, and a route whose dates are all unreadable still
+    reports. The feed is read once, for its distinct routes and days; the span is two dates and
+    the grid is generated per route.
+    """
+    present = cut_lineage(typed.select("route_code", F.col("date").alias("day")).distinct())
+    lo, hi = present.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
         return present.limit(0)
-    lo, hi = span
     reporting = present.select("route_code").distinct()
     labelled = routes.where(F.col("route_code").isNotNull()).select("route_code").distinct()
     known = labelled.join(reporting, "route_code", "left_semi")

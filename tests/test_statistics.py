@@ -4,12 +4,15 @@ models on held-out days."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 
 from routepulse.jobs import analytics, models
+from routepulse.operators.models import with_baseline
+from routepulse.operators.trends import missing_route_days
 from tests.compare import duck
 from routepulse.jobs.common import TYPED_CTE
 
@@ -123,3 +126,19 @@ def test_one_route_and_a_zero_mean_are_clustered(spark):
     table = table.selectExpr("*", "DATE'2024-03-01' AS date", "TIMESTAMP_NTZ'1970-01-01 08:00:00' AS time")
     for routes in (table, table.where("route_code = 'A'")):
         assert {(r.cluster, r.distance_to_centre) for r in route_profile_clusters(routes).collect()} == {(0, 0.0)}
+
+
+def test_forecast_baseline_leaves_out_the_rows_own_days(spark):
+    days = [dt.date(2025, 4, 1), dt.date(2025, 4, 2), dt.date(2025, 5, 2)]
+    rows = [("R1", 8, days[0], 10.0), ("R1", 8, days[1], 30.0), ("R1", 8, days[2], 99.0), ("R2", 8, days[0], 5.0)]
+    data = spark.createDataFrame(rows, "route_code string, hour int, date date, label double")
+    found = {(r.route_code, r.date): r.baseline for r in with_baseline(data, dt.date(2025, 5, 1)).collect()}
+    assert found == {("R1", days[0]): 30.0, ("R1", days[1]): 10.0, ("R1", days[2]): 20.0, ("R2", days[0]): None}
+
+
+def test_missing_days_count_unreadable_dates_and_rows_without_a_route(spark):
+    rows = [("R1", dt.date(2025, 1, 1)), ("R2", None), (None, dt.date(2025, 1, 2))]
+    typed = spark.createDataFrame(rows, "route_code string, date date")
+    routes = spark.createDataFrame([("R1",), ("R2",), ("R2",), ("R3",)], "route_code string")
+    found = sorted((r.route_code, r.day.day) for r in missing_route_days(typed, routes).collect())
+    assert found == [("R1", 2), ("R2", 1), ("R2", 2)]
