@@ -1,8 +1,10 @@
 """Each document operator against a plain statement of its result, on odd rows and empty tables."""
 
 import json
+import random
 from base64 import b64encode, urlsafe_b64encode
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from routepulse.llm.near_dedup import near_duplicates, without_near_duplicates
 from routepulse.llm.secrets import find_secrets, secret_spans
 from routepulse.llm.token_files import read_token_files, write_token_files
 from routepulse.llm.toxicity import fit_toxicity, without_toxic_documents
-from routepulse.llm.word_encoder import default_tokenizer, load_tokenizer
+from routepulse.llm.word_encoder import WordEncoder, default_tokenizer, load_tokenizer
 from tests.llm import brute_force
 
 ITEMS = [(1, "jumps over the lazy dog while seven wise owls watch from an old oak"), (2, "Seven wise owls!"), (3, None), (None, "one two"), (2, "seven wise owls")]
@@ -127,3 +129,13 @@ def test_only_maximal_conversations_stay(spark):
 @pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, license_spans, encode_documents, secret_spans])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_word_ids_equal_the_tokenizer_on_made_up_odd_texts():
+    tokenizer, pick = load_tokenizer(default_tokenizer()), random.Random(5)
+    alphabet = "aB'sStTlLrReEvVD.,<|>!= É9½ßΣς̸́\x01\x1c\x85—"
+    texts = ["".join(pick.choices(alphabet, k=pick.randint(0, 40))) for _ in range(5000)]
+    special = ["It'S <|ENDOFTEXT|> no end.", "one<|endoftext|>two, <|startoftext|>"]
+    for batch in (texts, special, special[:1]):
+        found = WordEncoder(default_tokenizer()).encode(pa.array(batch)).to_pylist()
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
