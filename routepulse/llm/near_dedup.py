@@ -129,7 +129,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates not all pairs are made: the group is compared with one member, the links found are
     joined to components, and only members of different components are compared again, with
     four times as many members each round, until the group is one component or all of its
-    unlinked pairs were compared.
+    unlinked pairs were compared. Shingles that one member alone has are in no intersection, so
+    they rule out, without loss, most pairs of members that are alike but not similar enough.
     """
     texts = id_and_text(docs, id_col, text_col)
     sketches = stored(_per_text(texts, _sketch, "n_shingles long, set_id binary, bands array<long>", SKETCH), "sketches")
@@ -144,19 +145,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def disputed(roots: DataFrame, bands: Column) -> DataFrame:
         """Members of the bands that hold more than one component, with each band's first member."""
-        placed = sets.join(roots, "id").select("id", F.col("n_shingles").alias("n"), "root", F.explode(bands).alias("band"))
+        n = F.col("n_shingles")
+        placed = sets.join(roots, "id").select("id", n.alias("n"), n.alias("shared"), "root", F.explode(bands).alias("band"))
         crowds = placed.groupBy("band").agg(
-            F.count("*").alias("crowd"), F.min(F.struct("id", "n", "root")).alias("first"), F.max("root").alias("last_root")
+            F.count("*").alias("crowd"), F.min(F.struct("id", "n", "shared", "root")).alias("first"), F.max("root").alias("last_root")
         )
         crowds = stored(crowds.where("first.root != last_root").drop("last_root"), "disputed-bands")
         return stored(placed.join(crowds, "band"), "band-members")
 
     def pairs_of(members: DataFrame, other: str) -> DataFrame:
-        """Pairs of different components whose sizes allow the similarity."""
-        n, m = F.col("n"), F.col(f"{other}.n")
-        pairs = members.where(F.col("root") != F.col(f"{other}.root")).where(100 * F.least(n, m) >= percent * F.greatest(n, m))
+        """Pairs of different components that can reach the similarity with the shingles they can share."""
+        most = F.least("shared", f"{other}.shared")
+        possible = 100 * most >= percent * (F.col("n") + F.col(f"{other}.n") - most)
+        pairs = members.where(F.col("root") != F.col(f"{other}.root")).where(possible)
         return pairs.select(F.least("id", f"{other}.id").alias("a"), F.greatest("id", f"{other}.id").alias("b"))
 
+    def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+        """Members of the bands that still hold more than one component."""
+        placed = members.drop("root").join(roots, "id")
+        split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        return stored(placed.join(stored(split.select("band"), "split-bands"), "band", "left_semi"), "band-members")
+
+    def linkable(members: DataFrame) -> DataFrame:
+        """Members that can reach the similarity although no other one has some of their shingles."""
+        compared = shingles.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        holders = compared.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        lone = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("id")).where("holders = 1")
+        lone = stored(lone.groupBy("id").agg(F.count("*").alias("lone")), "lone-shingles")
+        shared = F.col("n") - F.coalesce("lone", F.lit(0))
+        return members.join(lone, "id", "left").withColumn("shared", shared).drop("lone").where(100 * F.col("shared") >= percent * F.col("n"))
+
     roots = sets.select("id", F.col("id").alias("root"))
     # A few bands join most of a large group, so that its other bands hold one component.
     for bands in (F.slice("bands", 1, FIRST_BANDS), F.col("bands")):
@@ -166,14 +184,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Chance picks the members to compare with; a crowd of two is settled by its one pair.
     turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("crowd")
-    members, before, picked = members.where("crowd > 2").withColumn("turn", turn), 0, 4
+    members = linkable(unsettled(members.where("crowd > 2"), roots)).withColumn("turn", turn)
+    before, picked = 0, 4
     while True:
-        placed = members.drop("root").join(roots, "id")
-        split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        members = stored(placed.join(stored(split.select("band"), "split-bands"), "band", "left_semi"), "band-members")
+        members = unsettled(members, roots)
         if members.isEmpty():
             break
-        chosen = members.where((F.col("turn") >= before) & (F.col("turn") < picked)).select("band", F.struct("id", "n", "root").alias("other"))
+        chosen = members.where((F.col("turn") >= before) & (F.col("turn") < picked)).select("band", F.struct("id", "n", "shared", "root").alias("other"))
         pairs = pairs_of(members.where(F.col("turn") >= before).join(chosen, "band"), "other")
         roots = _joined(roots, _links(pairs, shingles, percent))
         members = members.where(F.col("crowd") > picked)
