@@ -48,10 +48,13 @@ def silver_traffic_of(t: FeedTables) -> DataFrame:
     return layers.silver_traffic_frame(bronze_traffic_of(t))
 
 
-def load_bronze_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type the raw traffic layer by the bronze rules and replace bronze.traffic."""
+def load_bronze_traffic(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Type the raw traffic layer by the bronze rules and replace bronze.traffic.
+
+    An unreadable date or time becomes NULL, or raises when ``strict``.
+    """
     lake = session_lakehouse(spark)
-    layers.replace_bronze(spark, lake, "traffic", bronze_traffic_of(load(spark, base_dir)))
+    layers.replace_bronze(spark, lake, "traffic", bronze_traffic(raw_layer_text(load(spark, base_dir)), strict))
     return spark.table(lake.table("bronze", "traffic"))
 
 

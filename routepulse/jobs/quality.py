@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routepulse.jobs.common import ACCEPTED_CTE, DEC_SQL, INT_SQL, TIME_SQL, TYPED_CTE, accepted, day_sql, load, typed_accepted
+from routepulse.jobs.layers import session_lakehouse
 from routepulse.operators import quality
-from routepulse.operators.typing import split_quarantine
+from routepulse.operators.typing import bronze_traffic, split_quarantine
+from routepulse.plans.layers import replace_bronze
 from routepulse.schemas import FEED_TEXT_COLUMNS
 from routepulse.session import fresh_work_dir
 from routepulse.sinks.files import parquet_overwrite
@@ -70,10 +72,11 @@ def station_daily_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_bad_readings(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Write accepted rows that cannot be used, with their reasons, to a quarantine table
-    and return its contents. The usable rows are what typing receives."""
-    _, bad = split_quarantine(accepted(load(spark, base_dir)))
+    and return its contents. The other rows are typed and loaded into bronze.traffic."""
+    usable, bad = split_quarantine(accepted(load(spark, base_dir)))
     target = target or fresh_work_dir(spark, "quarantine")
     parquet_overwrite(bad.select("fetch_id", *FEED_TEXT_COLUMNS, "reasons"), target)
+    replace_bronze(spark, session_lakehouse(spark), "traffic", bronze_traffic(usable))
     return spark.read.parquet(target)
 
 

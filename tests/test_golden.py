@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from routepulse.jobs import gold
+from routepulse.jobs import gold, quality
 from routepulse.operators.guard import accepted_rows
 from routepulse.plans import landing as landing_runs
 from routepulse.plans.layers import Lakehouse, build_gold, load_bronze, publish_silver
@@ -71,3 +71,20 @@ def test_golden_summaries_over_whole_feed_keep_unreadable_dates(spark, tmp_path)
     # The row dated 'not-a-date' has no day, so it forms the NULL-date group.
     assert (None, "A", "North Gate, Ring Road", 1, 99.0, 99, 99, 9.99) in daily
     assert len(daily) == 6
+
+
+def test_landing_takes_yesterday_by_default(spark, tmp_path):
+    yesterday = spark.sql("SELECT current_date() - INTERVAL 1 DAY").first()[0]
+    feed = [(str(yesterday), *GOLDEN_FEED[0][1:]), GOLDEN_FEED[1]]
+    t = FeedTables.load(spark, write_tables(spark, str(tmp_path / "tables"), feed, GOLDEN_ROUTES))
+    landed = landing_runs.land_daily_batch(spark, accepted_rows(t.feed_rows, t.feed_fetches), t.raw_listing, str(tmp_path / "raw"))
+    assert [r.date for r in landed.rows.collect()] == [str(yesterday)]
+
+
+def test_quarantined_rows_are_not_typed(spark, tmp_path, monkeypatch):
+    lake = Lakehouse(str(tmp_path / "lake"), prefix="quarantine_")
+    monkeypatch.setattr(quality, "session_lakehouse", lambda spark: lake)
+    base = write_tables(spark, str(tmp_path / "tables"), GOLDEN_FEED, GOLDEN_ROUTES)
+    assert [(r.date, r.reasons) for r in quality.quarantine_bad_readings(spark, base).collect()] == [("not-a-date", ["date"])]
+    typed = spark.table(lake.table("bronze", "traffic"))
+    assert typed.count() == len(GOLDEN_FEED) - 1 and typed.where("date is null").isEmpty()
