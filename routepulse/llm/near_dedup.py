@@ -148,9 +148,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         n = F.col("n_shingles")
         placed = sets.join(roots, "id").select("id", n.alias("n"), n.alias("shared"), "root", F.explode(bands).alias("band"))
         crowds = placed.groupBy("band").agg(
-            F.count("*").alias("crowd"), F.min(F.struct("id", "n", "shared", "root")).alias("first"), F.max("root").alias("last_root")
+            F.count("*").alias("crowd"), F.min(F.struct("id", "n", "shared", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
         )
-        crowds = stored(crowds.where("first.root != last_root").drop("last_root"), "disputed-bands")
+        crowds = stored(crowds.where("low != high").drop("low", "high"), "disputed-bands")
         return stored(placed.join(crowds, "band"), "band-members")
 
     def pairs_of(members: DataFrame, other: str) -> DataFrame:

@@ -59,6 +59,14 @@ def test_near_duplicates_of_a_large_group(spark):
     assert collected(found.select("doc_id", "n_shingles", "component_id")) == brute_force.components(rows)
 
 
+def test_near_duplicates_of_chains_in_any_order_of_ids(spark):
+    """Chains in which only neighbours are similar, with ids that don't follow the chain."""
+    ids = random.Random(3).sample(range(1000), 300)
+    rows = [(ids[10 * c + k], " ".join(f"c{c}w{i}" for i in range(10 * k, 10 * k + 100))) for c in range(30) for k in range(10)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collected(found.select("doc_id", "n_shingles", "component_id")) == brute_force.components(rows, percent=80)
+
+
 def test_license_notices(docs, rows):
     found = license_spans(docs, templates=NOTICES).withColumn("exact", F.filter("spans", lambda s: s.exact))
     got = found.select(
