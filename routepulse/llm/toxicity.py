@@ -1,7 +1,8 @@
 """Toxicity of texts: a linear classifier of character n-grams scaled by naive Bayes.
 
 Each n-gram is weighted by the logarithm of how much more often it occurs in toxic texts than in
-others. The n-grams that tell most are the inputs of a logistic regression.
+others. All n-grams of the labelled texts are inputs of a logistic regression, so that rare toxic
+words count too.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from routepulse.llm.char_grams import gram_buckets
 from routepulse.llm.common import stored
+from routepulse.session import fresh_work_dir
 
 GRAM_SIZES, BITS = (4, 5), 20
-# Labelled documents and n-grams used for fitting, which bound its cost on any corpus.
-LABELLED_DOCUMENTS, INPUTS = 10_000, 1_024
+# Labelled documents used for fitting, which bound its cost on any corpus.
+LABELLED_DOCUMENTS = 10_000
+# Each fitting task returns a gradient over all n-grams, so there are few tasks.
+FITTING_TASKS = 12
 
 
 @dataclass(frozen=True)
@@ -87,22 +92,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUME
     # Smoothed by the share of toxic texts, so that an n-gram never seen has a ratio of 0.
     toxic = (F.col("toxic") + share) / (sizes[0] + 1)
     clean = (F.col("clean") + 1 - share) / (sizes[1] + 1)
-    rated = counts.where(F.col("bucket") < 1 << BITS).select("bucket", F.log(toxic / clean).alias("ratio"), (toxic - clean).alias("gap"))
-    best = rated.orderBy((F.col("ratio") * F.col("gap")).desc(), "bucket").limit(INPUTS).collect()
-    buckets, ratios = np.array([r.bucket for r in best], np.int64), np.array([r.ratio for r in best])
+    rated = counts.where(F.col("bucket") < 1 << BITS).select("bucket", F.log(toxic / clean).alias("ratio"))
+    rated = rated.where("ratio != 0").toArrow().sort_by("bucket")
+    buckets, ratios = rated["bucket"].to_numpy(), rated["ratio"].to_numpy()
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("type tinyint, size int, indices array<int>, values array<double>")
     def inputs(texts: pa.Array) -> pa.Array:
+        """Sparse vectors in the form in which they are stored."""
         places = np.zeros(1 << BITS, np.int32)
         places[buckets] = np.arange(1, len(buckets) + 1)
-        rows = np.zeros((len(texts), len(buckets)))
-        for row, text in zip(rows, texts):
-            at = _present(text.as_py(), places) - 1
-            row[at] = ratios[at]
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(buckets), rows.ravel())
-
-    rows = stored(labelled.select("toxic", inputs("text").alias("inputs")), "toxicity-inputs")
-    rows = rows.select(F.col("toxic").alias("label"), array_to_vector("inputs").alias("features"))
+        at = [_present(t.as_py(), places) - 1 for t in texts]
+        ends = pa.array(np.cumsum([0, *map(len, at)]), pa.int32())
+        found = np.concatenate([np.empty(0, np.int32), *at])
+        columns = [
+            pa.array(np.zeros(len(at), np.int8)), pa.array(np.full(len(at), len(buckets), np.int32)),
+            pa.ListArray.from_arrays(ends, found), pa.ListArray.from_arrays(ends, ratios[found]),
+        ]
+        return pa.StructArray.from_arrays(columns, ["type", "size", "indices", "values"])
+
+    path = fresh_work_dir(docs.sparkSession, "toxicity-inputs")
+    labelled.select(F.col("toxic").cast("double").alias("label"), inputs("text").alias("features")).write.parquet(path)
+    vectors = StructType().add("label", DoubleType()).add("features", VectorUDT())
+    rows = docs.sparkSession.read.schema(vectors).parquet(path).coalesce(FITTING_TASKS)
     fitted = LogisticRegression(regParam=1e-4, maxIter=25, standardization=False).fit(rows)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 

@@ -113,6 +113,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert without_toxic_documents(table, labels.limit(0)).count() == 200
 
 
+def test_toxicity_of_rare_words_beside_a_long_common_rant(spark):
+    """All words are made up; the rant alone has thousands of n-grams."""
+    pick = random.Random(4)
+    rant = " ".join("".join(pick.choices("bdfgklmnprstvzaeiou", k=8)) for _ in range(400))
+    ends = ["", "", "", "", "", " " + rant, " " + rant, " " + rant, " " + rant, " qwyxh hjycq wxqhc"]
+    rows = [(i, f"plain words number {i * 7919 % 101} stand here{ends[i % 10]}", int(i % 10 > 4)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.where("doc_id < 150").select("doc_id", "toxic"))
+    found = table.where("doc_id >= 150").select("toxic", (model.score(F.col("text")) >= 0.5).cast("int").alias("found"))
+    assert found.where("toxic != found").isEmpty()
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"en": "the of and with that", "de": "der und nicht über mit", "fr": "le des été avec que", "es": "el los año con que"}
     rows = [(i, " ".join(words[lang].split()[(i * k) % 5] for k in range(1, 12)), lang) for i in range(80) for lang in words]
