@@ -21,6 +21,7 @@ from routepulse.llm.exact_dedup import exact_duplicates
 from routepulse.llm.language_id import fit_languages
 from routepulse.llm.license_scan import NOTICES, license_spans
 from routepulse.llm.near_dedup import near_duplicates
+from routepulse.llm.nearest import nearest_neighbours
 from routepulse.llm.secrets import FORM_KINDS, secret_spans
 from routepulse.llm.token_files import read_token_files, write_token_files
 from routepulse.llm.toxicity import fit_toxicity
@@ -135,3 +136,8 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles."""
     return near_duplicates(read_table(spark, base_dir, "documents"), percent=85)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector, by inner product."""
+    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
