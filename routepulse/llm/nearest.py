@@ -1,8 +1,7 @@
 """Approximate nearest neighbours by a permutation index.
 
 A vector is represented by the order in which it sees its nearest pivots. Each block of rows has
-an inverted file: one posting list for each pivot, of the rows that have it among their nearest
-and the place they give it. A query adds up, over the lists of its own pivots, how far the places
+an inverted file: one posting list for each pivot, of the places that the rows give it. A query adds up, over the lists of its own pivots, how far the places
 differ (Spearman's footrule), and measures rows exactly in that order until a whole step of
 rows brings it no new neighbour.
 """
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from routepulse.llm.common import stored
 from routepulse.llm.vectors import against_all_rows, matrix, usable_vectors
 
-# Pivots of a block, taken from its own rows, and how many of them represent a vector.
+# Pivots of a block, taken from its own rows, and how many of them (up to 255) represent a vector.
 PIVOTS, NEAREST_PIVOTS = 512, 128
 # Share of a block's rows that must bring nothing new before a query stops.
 STEP = 0.1
@@ -34,24 +33,23 @@ class PermutationIndex:
         chosen = np.random.default_rng(0).permutation(len(vectors))[:PIVOTS]
         self.pivots = vectors[chosen]
         self.length = min(NEAREST_PIVOTS, len(chosen))
-        seen = self.order(vectors)
-        pivot, row = seen.ravel(), np.repeat(np.arange(len(vectors), dtype=np.int32), self.length)
-        place = np.tile(np.arange(self.length, dtype=np.int16), len(vectors))
-        by_pivot = np.argsort(pivot, kind="stable")
-        ends = np.cumsum(np.bincount(pivot, minlength=len(chosen)))[:-1]
-        self.postings = list(zip(np.split(row[by_pivot], ends), np.split(place[by_pivot], ends)))
+        # One posting list in each row: the place that every vector gives the pivot, the last if it lacks it.
+        self.postings = np.full((len(chosen), len(vectors)), self.length, np.uint8)
+        self.postings[self.order(vectors).T, np.arange(len(vectors))] = self.places
+
+    @property
+    def places(self) -> np.ndarray:
+        return np.arange(self.length, dtype=np.uint8)[:, None]
 
     def order(self, vectors: np.ndarray) -> np.ndarray:
         """The nearest pivots of each vector, nearest first."""
         return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")[:, : self.length].astype(np.int16)
 
     def by_footrule(self, pivots: np.ndarray) -> np.ndarray:
-        """All rows by their footrule distance from a query; a pivot that a row lacks counts as its last."""
-        gain = np.zeros(len(self.vectors), np.int32)
-        for at, pivot in enumerate(pivots):
-            rows, places = self.postings[pivot]
-            gain[rows] += self.length - at - np.abs(places - at)
-        return np.argsort(-gain, kind="stable")
+        """All rows by their footrule distance from a query with these nearest pivots."""
+        theirs = self.postings[pivots]
+        apart = np.maximum(theirs, self.places) - np.minimum(theirs, self.places)
+        return np.argsort(apart.sum(axis=0, dtype=np.uint16), kind="stable")
 
     def nearest(self, query: np.ndarray, pivots: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows (``own`` excepted) with the ``k`` largest inner products, ties to the smaller row."""
@@ -62,7 +60,7 @@ class PermutationIndex:
         for start in range(0, len(ranked), step):
             new = ranked[start : start + step]
             # Summed row by row, so that equal vectors get equal scores.
-            measured = (self.vectors[new] * query).sum(axis=1)
+            measured = np.einsum("ij,j->i", self.vectors[new], query)
             if len(rows) == k:
                 better = (measured > scores[-1]) | ((measured == scores[-1]) & (new < rows[-1]))
                 if not better.any():
