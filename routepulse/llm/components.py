@@ -32,3 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = moved.select("node", "root")
         if moved.where("root != old").isEmpty():
             return roots
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge the components of (id, root) that ``links`` (a, b) connect."""
+    if links.isEmpty():
+        return roots
+    a = roots.select(F.col("id").alias("a"), F.col("root").alias("root_a"))
+    b = roots.select(F.col("id").alias("b"), F.col("root").alias("root_b"))
+    between = links.join(a, "a").join(b, "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    tops = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return stored(roots.join(tops, "root", "left").select("id", F.coalesce("top", "root").alias("root")), "components")

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routepulse.llm.common import id_and_text, stored
-from routepulse.llm.components import connected_components
+from routepulse.llm.components import connected_components, merged
+from routepulse.llm.crowds import differing, link_crowds, split_groups
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
@@ -127,10 +128,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets are joined first, so a large group of copies is one candidate. Within a group of
     candidates not all pairs are made: the group is compared with one member, the links found are
-    joined to components, and only members of different components are compared again, with
-    four times as many members each round, until the group is one component or all of its
-    unlinked pairs were compared. Shingles that one member alone has are in no intersection, so
-    they rule out, without loss, most pairs of members that are alike but not similar enough.
+    joined to components, and a group that still holds several is settled by the differences
+    between its members (see :mod:`routepulse.llm.crowds`), which loses no link.
     """
     texts = id_and_text(docs, id_col, text_col)
     sketches = stored(_per_text(texts, _sketch, "n_shingles long, set_id binary, bands array<long>", SKETCH), "sketches")
@@ -146,55 +145,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def disputed(roots: DataFrame, bands: Column) -> DataFrame:
         """Members of the bands that hold more than one component, with each band's first member."""
         n = F.col("n_shingles")
-        placed = sets.join(roots, "id").select("id", n.alias("n"), n.alias("shared"), "root", F.explode(bands).alias("band"))
+        placed = sets.join(roots, "id").select("id", n.alias("n"), "root", F.explode(bands).alias("band"))
         crowds = placed.groupBy("band").agg(
-            F.count("*").alias("crowd"), F.min(F.struct("id", "n", "shared", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
+            F.count("*").alias("crowd"), F.min(F.struct("id", "n", "root")).alias("first"), F.min("root").alias("low"), F.max("root").alias("high")
         )
         crowds = stored(crowds.where("low != high").drop("low", "high"), "disputed-bands")
         return stored(placed.join(crowds, "band"), "band-members")
 
-    def pairs_of(members: DataFrame, other: str) -> DataFrame:
-        """Pairs of different components that can reach the similarity with the shingles they can share."""
-        most = F.least("shared", f"{other}.shared")
-        possible = 100 * most >= percent * (F.col("n") + F.col(f"{other}.n") - most)
-        pairs = members.where(F.col("root") != F.col(f"{other}.root")).where(possible)
-        return pairs.select(F.least("id", f"{other}.id").alias("a"), F.greatest("id", f"{other}.id").alias("b"))
-
-    def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-        """Members of the bands that still hold more than one component."""
-        placed = members.drop("root").join(roots, "id")
-        split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        return stored(placed.join(stored(split.select("band"), "split-bands"), "band", "left_semi"), "band-members")
-
-    def linkable(members: DataFrame) -> DataFrame:
-        """Members that can reach the similarity although no other one has some of their shingles."""
-        compared = shingles.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        holders = compared.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        lone = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("id")).where("holders = 1")
-        lone = stored(lone.groupBy("id").agg(F.count("*").alias("lone")), "lone-shingles")
-        shared = F.col("n") - F.coalesce("lone", F.lit(0))
-        return members.join(lone, "id", "left").withColumn("shared", shared).drop("lone").where(100 * F.col("shared") >= percent * F.col("n"))
+    def pairs_with_first(members: DataFrame) -> DataFrame:
+        """Each member with its band's first one, if they are in different components and their sizes allow a link."""
+        possible = 100 * F.least("n", "first.n") >= percent * F.greatest("n", "first.n")
+        pairs = members.where((F.col("root") != F.col("first.root")) & possible)
+        return pairs.select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b"))
 
     roots = sets.select("id", F.col("id").alias("root"))
     # A few bands join most of a large group, so that its other bands hold one component.
     for bands in (F.slice("bands", 1, FIRST_BANDS), F.col("bands")):
         members = disputed(roots, bands)
         shingles = contents(members)
-        roots = _joined(roots, _links(pairs_of(members, "first"), shingles, percent))
-
-    # Chance picks the members to compare with; a crowd of two is settled by its one pair.
-    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("crowd")
-    members = linkable(unsettled(members.where("crowd > 2"), roots)).withColumn("turn", turn)
-    before, picked = 0, 4
-    while True:
-        members = unsettled(members, roots)
-        if members.isEmpty():
-            break
-        chosen = members.where((F.col("turn") >= before) & (F.col("turn") < picked)).select("band", F.struct("id", "n", "shared", "root").alias("other"))
-        pairs = pairs_of(members.where(F.col("turn") >= before).join(chosen, "band"), "other")
-        roots = _joined(roots, _links(pairs, shingles, percent))
-        members = members.where(F.col("crowd") > picked)
-        before, picked = picked, picked * 4
+        roots = merged(roots, _links(pairs_with_first(members), shingles, percent))
+
+    # Bands of one crowd overlap, so their members form one group; a band of two is settled by its one pair.
+    several = split_groups(members.where("crowd > 2").select(F.col("band").alias("group"), "id", "n", "first"), roots)
+    together = connected_components(several.select(F.col("id").alias("a"), F.col("first.id").alias("b")))
+    together = together.select(F.col("node").alias("id"), F.col("root").alias("group"))
+    crowds = several.select("id", "n", "root").distinct().join(together, "id")
+    reference = shingles.select(F.col("doc_id").alias("group"), F.col("shingles").alias("reference"))
+    crowds = crowds.join(shingles.withColumnRenamed("doc_id", "id"), "id").join(reference, "group")
+    crowds = crowds.select("group", "id", "root", "n", differing("shingles", "reference").alias("items"))
+    roots = link_crowds(stored(crowds, "crowds"), roots, percent)
 
     component = F.coalesce("root", "id").alias("component_id")
     found = stored(sets.join(roots, "id", "left").select("set_id", component), "set-components")
@@ -203,17 +182,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return linked.unionByName(empty).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the components of (id, root) that ``links`` (a, b) connect."""
-    if links.isEmpty():
-        return roots
-    a = roots.select(F.col("id").alias("a"), F.col("root").alias("root_a"))
-    b = roots.select(F.col("id").alias("b"), F.col("root").alias("root_b"))
-    between = links.join(a, "a").join(b, "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-    merged = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("top"))
-    return stored(roots.join(merged, "root", "left").select("id", F.coalesce("top", "root").alias("root")), "components")
-
-
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents that stay when one document of each group of near duplicates is kept."""
     dropped = stored(near_duplicates(docs, percent=percent).where("not kept").select("doc_id"), "near-copies")

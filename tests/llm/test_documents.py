@@ -59,6 +59,21 @@ def test_near_duplicates_of_a_large_group(spark):
     assert collected(found.select("doc_id", "n_shingles", "component_id")) == brute_force.components(rows)
 
 
+@pytest.mark.parametrize("edits", [(0, 2), (2, 5)])
+def test_near_duplicates_of_a_crowd_around_the_similarity(spark, edits):
+    """Copies of one text with some words changed: many pairs are alike, only some of them enough."""
+    pick, base = random.Random(edits[1]), [f"w{i}" for i in range(100)]
+    rows = []
+    for i in pick.sample(range(10_000), 250):
+        words = list(base)
+        for place in pick.sample(range(100), pick.randint(*edits)):
+            words[place] = f"new{pick.randint(1, 40)}"
+        rows.append((i, " ".join(words)))
+    expected = brute_force.components(rows)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85)
+    assert len({root for _, _, root in expected}) > 1 and collected(found.select("doc_id", "n_shingles", "component_id")) == expected
+
+
 def test_near_duplicates_of_chains_in_any_order_of_ids(spark):
     """Chains in which only neighbours are similar, with ids that don't follow the chain."""
     ids = random.Random(3).sample(range(1000), 300)
