@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from base64 import b64decode, urlsafe_b64decode
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ FORM_KINDS = ("assign", "access", "hex")
 KINDS = (*FORM_KINDS, "signed_token", "private_key")
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
 
-INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30  # tags of the DER encoding
+INTEGER, OCTETS, OBJECT, SEQUENCE = 0x02, 0x04, 0x06, 0x30  # tags of the DER encoding
 
 
 def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -55,7 +56,7 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are an RSA, EC, wrapped or OpenSSH private key with lengths that fit."""
+    """Whether bytes are an RSA, DSA, EC, wrapped, encrypted or OpenSSH private key with lengths that fit."""
     if data.startswith(b"openssh-key-v1\0"):
         at, fields = 15, 0
         while fields < 3 and at + 4 <= len(data):  # cipher, key derivation and its options
@@ -63,17 +64,27 @@ def is_private_key(data: bytes) -> bool:
         return fields == 3 and at < len(data)
     outer = der_items(data) if data[:1] == bytes([SEQUENCE]) else None
     inner = der_items(outer[0][1]) if outer and len(outer) == 1 else None
-    if not inner or inner[0][0] != INTEGER:
+    if not inner:
         return False
     tags = [tag for tag, _ in inner]
-    rsa = len(tags) >= 9 and set(tags[:9]) == {INTEGER}
+    if tags == [SEQUENCE, OCTETS]:  # encrypted: the method's name, its settings, and the key
+        method = der_items(inner[0][1])
+        return bool(method) and [tag for tag, _ in method] == [OBJECT, SEQUENCE] and der_items(method[1][1]) is not None
+    if tags[0] != INTEGER:
+        return False
+    numbers = set(tags) == {INTEGER} and (len(tags) == 9 or (len(tags) == 6 and inner[0][1] == b"\0"))  # RSA, DSA
+    several_primes = tags[:9] == [INTEGER] * 9 and tags[9:] == [SEQUENCE]
     wrapped = tags[1:3] == [SEQUENCE, OCTETS] and der_items(inner[1][1]) is not None
-    return rsa or wrapped or (inner[0][1] == b"\1" and tags[1:2] == [OCTETS])
+    return numbers or several_primes or wrapped or (inner[0][1] == b"\1" and tags[1:2] == [OCTETS])
 
 
 def _decoded(text: str) -> bytes:
+    """Bytes of a base64 text, white space left out; none if it isn't base64."""
     text = "".join(text.split()).rstrip("=")
-    return b64decode(text[: len(text) - (len(text) % 4 == 1)] + "=" * (-len(text) % 4))
+    if "=" in text:
+        return b""
+    text = text[: len(text) - (len(text) % 4 == 1)]
+    return b64decode(text + "=" * (-len(text) % 4))
 
 
 def _is_signed(header: str) -> bool:
@@ -95,8 +106,12 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     keys = {m.span() for m in armoured}
     keys |= {m.span() for m in BASE64.finditer(text) if is_private_key(_decoded(m[0]))}
     keys |= {(a, b) for a, b, _ in hexes if b - a >= 64 and is_private_key(bytes.fromhex(text[a : b - (b - a) % 2]))}
-    inside = {k for k in keys for m in armoured if m.start() < k[0] < m.end()}
-    spans += [(*k, "private_key") for k in keys - inside]
+    # A key block is one secret; blocks don't overlap, so only the last one before a key can hold it.
+    starts = [m.start() for m in armoured]
+    for a, b in keys:
+        before = bisect_left(starts, a)
+        if not before or armoured[before - 1].end() <= a:
+            spans.append((a, b, "private_key"))
     return [(a, kind, b) for a, b, kind in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))]
 
 
