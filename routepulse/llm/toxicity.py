@@ -22,7 +22,8 @@ from routepulse.llm.char_grams import gram_buckets
 from routepulse.llm.common import stored
 from routepulse.session import fresh_work_dir
 
-GRAM_SIZES, BITS = (4, 5), 20
+# The fitting driver holds a few dozen vectors of 2 ** BITS numbers.
+GRAM_SIZES, BITS = (4, 5), 18
 # Labelled documents used for fitting, which bound its cost on any corpus.
 LABELLED_DOCUMENTS = 10_000
 # Each fitting task returns a gradient over all n-grams, so there are few tasks.
@@ -82,7 +83,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUME
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
     known = known.agg((F.max("toxic") > 0).cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(most)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(stored(known, "labels")), "doc_id")
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(stored(known, "labels")), "doc_id"), "labelled-texts")
 
     counts = stored(_occurrences(labelled), "ngram-counts")
     sizes = counts.where(F.col("bucket") == 1 << BITS).agg(F.sum("toxic"), F.sum("clean")).first()
@@ -114,7 +115,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUME
     labelled.select(F.col("toxic").cast("double").alias("label"), inputs("text").alias("features")).write.parquet(path)
     vectors = StructType().add("label", DoubleType()).add("features", VectorUDT())
     rows = docs.sparkSession.read.schema(vectors).parquet(path).coalesce(FITTING_TASKS)
-    fitted = LogisticRegression(regParam=1e-4, maxIter=25, standardization=False).fit(rows)
+    fitted = LogisticRegression(regParam=1e-6, maxIter=25, standardization=False).fit(rows)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
