@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routepulse.jobs.common import TYPED_CTE, load, typed_accepted
-from routepulse.operators import distribution, trends
+from routepulse.operators import congestion, distribution, trends
 
 
 def _typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,6 +47,16 @@ def reading_gaps(spark: SparkSession, base_dir: str, min_gap: int = 3600) -> Dat
     return trends.reading_gaps(_typed(spark, base_dir), min_gap)
 
 
+def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of a day in which a route stayed slower than usual for the hour."""
+    return congestion.congestion_episodes(_typed(spark, base_dir))
+
+
+def travel_time_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route and hour, how much longer than in free flow a trip takes on average and on a bad day."""
+    return congestion.travel_time_reliability(_typed(spark, base_dir))
+
+
 def missing_route_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days on which a reporting, labelled route sent no reading."""
     t = load(spark, base_dir)
@@ -175,6 +185,39 @@ FROM p WHERE gap_start IS NOT NULL AND date_diff('second', gap_start, gap_end) >
 """
 )
 
+CONGESTION_EPISODES_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """,
+r AS (SELECT route_code, date, time, hour(time) AS h, duration FROM typed
+      WHERE route_code IS NOT NULL AND date IS NOT NULL AND time IS NOT NULL AND duration IS NOT NULL),
+usual AS (SELECT route_code, h, median(duration) AS m FROM r GROUP BY ALL),
+one AS (SELECT route_code, date, time, h, max(duration) AS duration FROM r GROUP BY ALL),
+f AS (SELECT one.*, duration > 1.25 * m AS slow FROM one JOIN usual USING (route_code, h)),
+p AS (SELECT *, coalesce(slow AND lag(slow) OVER w AND date_diff('second', lag(time) OVER w, time) <= 3600, false) AS goes_on
+      FROM f WINDOW w AS (PARTITION BY route_code, date ORDER BY time)),
+e AS (SELECT *, count_if(NOT goes_on) OVER (PARTITION BY route_code, date ORDER BY time) AS episode FROM p)
+SELECT route_code, date, min(time) AS episode_start, max(time) AS episode_end, count(*) AS readings, max(duration) AS max_duration
+FROM e WHERE slow GROUP BY route_code, date, episode HAVING count(*) >= 2
+"""
+)
+
+TRAVEL_TIME_RELIABILITY_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """,
+r AS (SELECT route_code, hour(time) AS hour_of_day, duration FROM typed
+      WHERE route_code IS NOT NULL AND time IS NOT NULL AND duration IS NOT NULL),
+free AS (SELECT route_code, quantile_disc(duration, 0.15) AS free_flow FROM r GROUP BY 1),
+h AS (SELECT route_code, hour_of_day, count(*) AS readings, quantile_disc(duration, 0.95) AS p95_duration,
+             CAST(sum(duration) AS DOUBLE) / count(*) AS mean FROM r GROUP BY 1, 2)
+SELECT route_code, hour_of_day, readings, free_flow, p95_duration,
+       CASE WHEN free_flow > 0 THEN mean / free_flow END AS travel_time_index,
+       CASE WHEN free_flow > 0 THEN CAST(p95_duration AS DOUBLE) / free_flow END AS planning_time_index
+FROM h JOIN free USING (route_code)
+"""
+)
+
 MISSING_ROUTE_DAYS_SQL = (
     "WITH "
     + TYPED_CTE
