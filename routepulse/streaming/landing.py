@@ -32,7 +32,7 @@ from routepulse.operators.enrich import enriched_readings
 from routepulse.operators.landing import with_day
 from routepulse.operators.summaries import daily_route_summary
 from routepulse.operators.typing import bronze_traffic
-from routepulse.plans.landing import commit_days, days_in_root
+from routepulse.plans.landing import commit_days, days_in_root, unfinished_parts
 from routepulse.schemas import FEED_TEXT_COLUMNS, FEED_TEXT_SCHEMA
 from routepulse.sinks.files import csv_partition_write, list_objects
 from routepulse.sources.csv import partitioned_scan
@@ -96,6 +96,7 @@ class DayCloser:
         paths = [f"{self.staging_root}/date={d}" for d in todo]
         staged = spark.read.option("basePath", self.staging_root).parquet(*paths)
         rows = staged.withColumn("date", F.col("date").cast("string")).select(*FEED_TEXT_COLUMNS)
+        unfinished = unfinished_parts(spark, self.raw_root)
         csv_partition_write(rows, self.raw_root)
         if self.summary_root is not None and self.routes is not None:
             summary = daily_route_summary(enriched_readings(bronze_traffic(rows), self.routes))
@@ -105,7 +106,7 @@ class DayCloser:
                 .partitionBy("date")
                 .parquet(self.summary_root)
             )
-        commit_days(spark, self.raw_root)  # last, so that a stop before it repeats both writes
+        commit_days(spark, self.raw_root, unfinished)  # last, so that a stop before it repeats both writes
 
 
 def _folder_days(spark: SparkSession, root: str) -> DataFrame:

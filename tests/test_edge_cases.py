@@ -307,6 +307,34 @@ def test_landed_days_are_recognised_and_half_written_days_are_landed_again(spark
     assert partitioned_scan(spark, root, FEED_TEXT_SCHEMA).count() == 2
 
 
+def test_a_half_written_day_stays_open_when_another_day_is_landed(spark, tmp_path):
+    from routepulse.plans.landing import land_daily_batch
+
+    root, listing = str(tmp_path / "raw"), spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp")
+    rows = _text(spark, [ROW, ROW, ("2024-03-02", *ROW[1:])])
+    os.makedirs(f"{root}/date=2024-03-01")
+    with open(f"{root}/date=2024-03-01/part-0.csv", "w") as part:  # as a stopped run leaves it
+        part.write("time,route_code\n")
+    assert land_daily_batch(spark, rows, listing, root, dt.date(2024, 3, 2)).status == "written"
+    assert os.listdir(f"{root}/date=2024-03-01") == ["part-0.csv"]
+    assert land_daily_batch(spark, rows, listing, root, dt.date(2024, 3, 1)).rows.count() == 2
+
+
+def test_a_refresh_after_a_late_row_counts_what_is_landed(spark, tmp_path):
+    from routepulse.plans.layers import Lakehouse
+    from routepulse.plans.refresh import run_full_refresh
+
+    listing = spark.createDataFrame([], "object_key string, size_bytes long, last_modified timestamp")
+    labels = "route_code string, label_full string, label_short string, map_link string, accuweather_station string"
+    spark.createDataFrame([("A", "a", "a", "a", "a")], labels).write.option("header", True).csv(str(tmp_path / "routes"))
+    feed = [ROW, ("2024-03-02", *ROW[1:])]
+    for rows, status in ((feed, "written"), ([*feed, ROW], "empty")):  # the late row's day is landed
+        lake = Lakehouse(str(tmp_path / "lake"), "late_row_")
+        run = run_full_refresh(spark, _text(spark, rows), listing, str(tmp_path / "raw"), str(tmp_path / "routes"), lake)
+        assert run.landing_status == status
+        assert {r.loaded_rows for r in run.counts.where("table_name like '%.traffic'").collect()} == {2}
+
+
 def test_a_line_break_after_a_value_is_no_part_of_it(spark):
     got = spark.createDataFrame([("1\n", "08:00:00\n")], "n string, t string").select(parse_int32("n"), parse_time_of_day("t"))
     assert tuple(got.first()) == (None, None)
