@@ -54,6 +54,20 @@ def _around_core(members: DataFrame) -> DataFrame:
     return both.withColumn("items", differing("items", "core")).drop("core")
 
 
+def _from_core(row: np.ndarray, item: np.ndarray, members: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items of each member, by row, restated as differences from what most members hold."""
+    core = np.flatnonzero(2 * np.bincount(item) > members)
+    place = np.full(item.max(initial=-1) + 1, -1)
+    place[core] = np.arange(len(core))
+    common = place[item] >= 0
+    held = np.zeros((members, len(core)), bool)
+    held[row[common], place[item[common]]] = True
+    without, lacked = np.nonzero(~held)
+    row, item = np.append(row[~common], without), np.append(item[~common], core[lacked])
+    by_row = np.argsort(row, kind="stable")
+    return row[by_row], item[by_row]
+
+
 def _settled(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all similar members of each group, which one task can hold."""
 
@@ -61,11 +75,11 @@ def _settled(members: DataFrame, percent: int) -> DataFrame:
         ids, n, found = group["id"], group["n"].to_numpy(), ([], [])
         component = np.unique(np.array(group["root"]), return_inverse=True)[1]
         lists = pa.concat_arrays(group["items"].chunks)
-        apart = lists.value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(n)), lists.value_lengths().to_numpy())
+        row, item = _from_core(row, np.unique(lists.flatten().to_numpy(), return_inverse=True)[1], len(n))
+        apart = np.bincount(row, minlength=len(n))
         ends = np.append(0, np.cumsum(apart))
-        _, item = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        holders = np.repeat(np.arange(len(n)), apart)[np.argsort(item, kind="stable")]
-        held_by = np.split(holders, np.cumsum(np.bincount(item))[:-1])
+        held_by = np.split(row[np.argsort(item, kind="stable")], np.cumsum(np.bincount(item))[:-1])
         for i in range(len(n)):
             theirs = [held_by[x] for x in item[ends[i] : ends[i + 1]]]
             common = np.bincount(np.concatenate(theirs), minlength=len(n)) if theirs else 0
