@@ -55,7 +55,7 @@ def load_bronze_traffic(spark: SparkSession, base_dir: str, strict: bool = False
     """
     lake = session_lakehouse(spark)
     layers.replace_bronze(spark, lake, "traffic", bronze_traffic(raw_layer_text(load(spark, base_dir)), strict))
-    return spark.table(lake.table("bronze", "traffic"))
+    return spark.table(lake.table("bronze", "traffic")).select(*FEED_TEXT_SCHEMA.names)
 
 
 def load_bronze_routes(spark: SparkSession, base_dir: str) -> DataFrame:

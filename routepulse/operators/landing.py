@@ -99,6 +99,15 @@ def late_rows_lost(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TR
     )
 
 
+def days_with_late_rows(accepted: DataFrame, listing: DataFrame, prefix: str = RAW_TRAFFIC_PREFIX) -> DataFrame:
+    """batch_day and feed_rows (all accepted rows of the day) of every landed day with late rows."""
+    dated = with_day(accepted).where(F.col("day").isNotNull())
+    joined = dated.join(_landed_lookup(listing, prefix), "day", "inner")
+    late = F.count_if(F.col("fetched_at") > F.col("landed_at_utc"))
+    per_day = joined.groupBy(F.col("day").alias("batch_day")).agg(count_rows().alias("feed_rows"), late.alias("late"))
+    return per_day.where("late > 0").drop("late")
+
+
 def batch_day_rows(accepted: DataFrame, day: Column) -> DataFrame:
     """Accepted rows whose day equals ``day`` (unreadable dates never match)."""
     return with_day(accepted).where(F.col("day") == day)
