@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from routepulse.jobs.common import ACCEPTED_CTE, ACCEPTED_FETCHES_CTE, accepted, day_sql, load
 from routepulse.operators import arrival, landing
 from routepulse.operators.guard import fetch_verdicts
+from routepulse.plans import backfill
 from routepulse.plans import landing as landing_runs
 from routepulse.session import fresh_work_dir
 
@@ -58,6 +59,12 @@ def land_missing_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing_runs.land_missing_days(spark, accepted(t), t.raw_listing, raw_root).rows
 
 
+def backfill_daily_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill a fresh raw folder as a daily job would have; reports every run."""
+    t = load(spark, base_dir)
+    return backfill.backfill_daily_runs(spark, t.feed_rows, t.feed_fetches, fresh_work_dir(spark, "raw-traffic"))
+
+
 def raw_traffic_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows the raw traffic folders hold once missing days are landed, late rows excluded."""
     t = load(spark, base_dir)
@@ -275,3 +282,32 @@ SELECT batch_day, route_code, landed_rows, late_rows, landed_avg, corrected_avg,
 FROM a WHERE late_rows > 0
 """
 )
+
+# Each run asks anew for the downloads up to its own; a day's writer is its first able run.
+BACKFILL_DAILY_RUNS_SQL = (
+    "WITH "
+    + ACCEPTED_CTE
+    + """,
+dated AS (SELECT fetch_id, fetched_at, """
+    + day_sql("date")
+    + """ AS day FROM accepted),
+runs AS (
+  SELECT f.fetch_id, f.fetched_at, CAST(f.fetched_at AS DATE) - 1 AS batch_day,
+         f.fetch_id IN (SELECT fetch_id FROM ok_fetches) AS ok
+  FROM feed_fetches f),
+fed AS (
+  SELECT r.fetch_id, r.fetched_at, r.batch_day, r.ok, count(d.day) AS n
+  FROM runs r LEFT JOIN dated d ON d.day = r.batch_day AND (d.fetched_at, d.fetch_id) <= (r.fetched_at, r.fetch_id)
+  GROUP BY ALL),
+writers AS (
+  SELECT batch_day, arg_min(fetch_id, (fetched_at, fetch_id)) AS writer, min((fetched_at, fetch_id)) AS began
+  FROM fed WHERE ok AND n > 0 GROUP BY batch_day),
+s AS (
+  SELECT fed.*, CASE WHEN NOT ok THEN 'rejected' WHEN (fetched_at, fetch_id) > began THEN 'already_landed'
+                     WHEN n = 0 THEN 'empty' ELSE 'written' END AS status
+  FROM fed LEFT JOIN writers USING (batch_day))
+SELECT fetch_id, fetched_at, CAST(batch_day AS DATE) AS batch_day, status,
+       CASE WHEN status = 'written' THEN n ELSE 0 END AS rows_written
+FROM s
+"""
+)

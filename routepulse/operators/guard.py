@@ -54,18 +54,22 @@ def accepted_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def file_verdicts(spark: SparkSession, path: str) -> DataFrame:
-    """Verdict per delivered file: (file_path, size_bytes, accepted).
+    """Verdict per delivered file anywhere under ``path``: (file_path, size_bytes, accepted).
 
-    A file is rejected when a line, after leading blanks and byte-order marks, starts with
-    markup, as an HTML error page delivered in place of the CSV does; a CSV line starts
-    with a field. Spark reads each file's text once and aggregates per file."""
-    lines = spark.read.text(path).select(
+    A file is rejected when its content, after leading white space and byte-order marks,
+    starts with markup, as an HTML error page delivered in place of the CSV does. Later lines
+    don't matter. A file without content is accepted; it holds no row.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("size_bytes"),
+        # One task reads a block of a file from top to bottom, so its line numbers ascend.
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
         F.regexp_replace("value", _LEADING_BLANKS, "").alias("line"),
-    ).where(F.col("line") != "")
-    first = lines.groupBy("file_path", "size_bytes").agg(F.max(F.col("line").startswith("<")).alias("markup"))
-    return first.select("file_path", "size_bytes", (~F.col("markup")).alias("accepted"))
+    )
+    place = F.when(F.col("line") != "", F.col("place"))
+    first = lines.groupBy("file_path", "size_bytes").agg(F.min_by(F.col("line").startswith("<"), place).alias("markup"))
+    return first.select("file_path", "size_bytes", (~F.coalesce("markup", F.lit(False))).alias("accepted"))
 
 
 def accepted_rows(rows: DataFrame, fetches: DataFrame) -> DataFrame:
