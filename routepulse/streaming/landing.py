@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,7 @@ from routepulse.operators.summaries import daily_route_summary
 from routepulse.operators.typing import bronze_traffic
 from routepulse.plans.landing import commit_days, days_in_root, unfinished_parts
 from routepulse.schemas import FEED_TEXT_COLUMNS, FEED_TEXT_SCHEMA
+from routepulse.session import observed
 from routepulse.sinks.files import csv_partition_write, list_objects
 from routepulse.sources.csv import partitioned_scan
 
@@ -62,8 +63,8 @@ class DayCloser:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        kept = kept_within_lateness(batch, self.lateness_days)
+        seen = Observation()
+        kept = kept_within_lateness(batch.observe(seen, F.max("fetched_at").alias("clock")), self.lateness_days)
         staged = kept.select(
             F.col("day").cast("string").alias("date"),
             *[c for c in FEED_TEXT_COLUMNS if c != "date"],
@@ -75,8 +76,7 @@ class DayCloser:
             .partitionBy("date", "batch")
             .parquet(self.staging_root)
         )
-        clock = batch.agg(F.max("fetched_at")).first()[0]
-        batch.unpersist()
+        clock = observed(seen).get("clock")
         if clock is not None:
             self.close_days(spark, clock)
 
