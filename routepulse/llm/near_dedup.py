@@ -119,6 +119,16 @@ def _links(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"), "confirmed-links")
 
 
+def overlaps(members: DataFrame) -> DataFrame:
+    """Links (a, b) that join the members (id, first) of groups that overlap, each known by its first member.
+
+    A member of many groups links their first members with the smallest of them instead of with
+    itself. Members of a large crowd share these links, so there are about as many as members.
+    """
+    firsts = members.groupBy("id").agg(F.collect_set("first.id").alias("firsts"))
+    return firsts.select(F.explode(F.array_append("firsts", F.col("id"))).alias("a"), F.array_min("firsts").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -167,7 +177,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Bands of one crowd overlap, so their members form one group; a band of two is settled by its one pair.
     several = split_groups(members.where("crowd > 2").select(F.col("band").alias("group"), "id", "n", "first"), roots)
-    together = connected_components(several.select(F.col("id").alias("a"), F.col("first.id").alias("b")))
+    together = connected_components(overlaps(several))
     together = together.select(F.col("node").alias("id"), F.col("root").alias("group"))
     crowds = several.select("id", "n", "root").distinct().join(together, "id")
     reference = shingles.select(F.col("doc_id").alias("group"), F.col("shingles").alias("reference"))

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from routepulse.llm.bpe import decode_documents, encode_documents
+from routepulse.llm.components import connected_components
 from routepulse.llm.conversations import chat_texts
 from routepulse.llm.decontamination import benchmark_overlap, without_benchmark_passages, words_hit
 from routepulse.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from routepulse.llm.language_id import fit_languages
 from routepulse.llm.license_scan import NOTICES, license_spans
-from routepulse.llm.near_dedup import near_duplicates, without_near_duplicates
+from routepulse.llm.near_dedup import near_duplicates, overlaps, without_near_duplicates
 from routepulse.llm.secrets import find_secrets, secret_spans
 from routepulse.llm.token_files import read_token_files, write_token_files
 from routepulse.llm.toxicity import fit_toxicity, without_toxic_documents
@@ -50,6 +51,16 @@ def test_near_duplicates(docs, rows):
     assert without_near_duplicates(docs).columns == docs.columns
 
 
+def test_members_of_many_overlapping_groups_need_few_links(spark):
+    """Two crowds of 300 members, each member in all 20 groups of its crowd, and a group of two."""
+    rows = [(crowd + i, (crowd + first,)) for crowd in (0, 1000) for i in range(20, 320) for first in range(20)]
+    rows += [(2001, (2000,)), (2000, (2000,))]
+    links = overlaps(spark.createDataFrame(rows, "id long, first struct<id: long>"))
+    assert links.count() < 700
+    expected = {(i, first[0] // 1000 * 1000) for i, first in rows} | {(first[0], first[0] // 1000 * 1000) for _, first in rows}
+    assert collected(connected_components(links)) == expected
+
+
 def test_near_duplicates_of_a_large_group(spark):
     """A chain of texts that each differ from the next by one word, with unrelated texts between."""
     words = [f"w{i}" for i in range(90)]
