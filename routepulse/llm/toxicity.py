@@ -28,6 +28,8 @@ GRAM_SIZES, BITS = (4, 5), 18
 LABELLED_DOCUMENTS = 10_000
 # Each fitting task returns a gradient over all n-grams, so there are few tasks.
 FITTING_TASKS = 12
+# A text's vector takes several times its own memory, so few are held at once.
+VECTOR_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,23 @@ def _occurrences(labelled: DataFrame) -> DataFrame:
     return partial.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def weighted_vectors(batches: Iterator[pa.RecordBatch], buckets: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Label and sparse vector of each text, in the form in which Spark stores vectors, a few at a time."""
+    places = np.zeros(1 << BITS, np.int32)
+    places[buckets] = np.arange(1, len(buckets) + 1)
+    for batch in batches:
+        for start in range(0, batch.num_rows, VECTOR_ROWS):
+            part = batch.slice(start, VECTOR_ROWS)
+            at = [_present(t.as_py(), places) - 1 for t in part.column("text")]
+            ends, found = pa.array(np.cumsum([0, *map(len, at)]), pa.int32()), np.concatenate(at)
+            columns = [
+                pa.array(np.zeros(len(at), np.int8)), pa.array(np.full(len(at), len(buckets), np.int32)),
+                pa.ListArray.from_arrays(ends, found), pa.ListArray.from_arrays(ends, ratios[found]),
+            ]
+            vectors = pa.StructArray.from_arrays(columns, ["type", "size", "indices", "values"])
+            yield pa.RecordBatch.from_arrays([part.column("toxic").cast(pa.float64()), vectors], ["label", "features"])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> ToxicityModel:
     """Learn from documents (doc_id, text) with a label (doc_id, toxic 0 or 1).
 
@@ -97,24 +116,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUME
     rated = rated.where("ratio != 0").toArrow().sort_by("bucket")
     buckets, ratios = rated["bucket"].to_numpy(), rated["ratio"].to_numpy()
 
-    @F.arrow_udf("type tinyint, size int, indices array<int>, values array<double>")
-    def inputs(texts: pa.Array) -> pa.Array:
-        """Sparse vectors in the form in which they are stored."""
-        places = np.zeros(1 << BITS, np.int32)
-        places[buckets] = np.arange(1, len(buckets) + 1)
-        at = [_present(t.as_py(), places) - 1 for t in texts]
-        ends = pa.array(np.cumsum([0, *map(len, at)]), pa.int32())
-        found = np.concatenate([np.empty(0, np.int32), *at])
-        columns = [
-            pa.array(np.zeros(len(at), np.int8)), pa.array(np.full(len(at), len(buckets), np.int32)),
-            pa.ListArray.from_arrays(ends, found), pa.ListArray.from_arrays(ends, ratios[found]),
-        ]
-        return pa.StructArray.from_arrays(columns, ["type", "size", "indices", "values"])
-
     path = fresh_work_dir(docs.sparkSession, "toxicity-inputs")
-    labelled.select(F.col("toxic").cast("double").alias("label"), inputs("text").alias("features")).write.parquet(path)
-    vectors = StructType().add("label", DoubleType()).add("features", VectorUDT())
-    rows = docs.sparkSession.read.schema(vectors).parquet(path).coalesce(FITTING_TASKS)
+    stored_form = "struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+    vectors = labelled.mapInArrow(lambda b: weighted_vectors(b, buckets, ratios), f"label double, features {stored_form}")
+    vectors.write.parquet(path)
+    schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
+    rows = docs.sparkSession.read.schema(schema).parquet(path).coalesce(FITTING_TASKS)
     fitted = LogisticRegression(regParam=1e-6, maxIter=25, standardization=False).fit(rows)
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 

@@ -4,6 +4,7 @@ import json
 import random
 from base64 import b64encode, urlsafe_b64encode
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from routepulse.llm.license_scan import NOTICES, license_spans
 from routepulse.llm.near_dedup import near_duplicates, overlaps, without_near_duplicates
 from routepulse.llm.secrets import find_secrets, secret_spans
 from routepulse.llm.token_files import read_token_files, write_token_files
-from routepulse.llm.toxicity import fit_toxicity, without_toxic_documents
+from routepulse.llm.toxicity import VECTOR_ROWS, fit_toxicity, weighted_vectors, without_toxic_documents
 from routepulse.llm.word_encoder import WordEncoder, default_tokenizer, load_tokenizer
 from tests.llm import brute_force
 
@@ -185,3 +186,14 @@ def test_word_ids_equal_the_tokenizer_on_made_up_odd_texts():
     for batch in (texts, special, special[:1]):
         found = WordEncoder(default_tokenizer()).encode(pa.array(batch)).to_pylist()
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+
+
+def test_few_text_vectors_are_held_at_once():
+    """One large batch of texts gives small batches of vectors, with every text in order."""
+    n = 2 * VECTOR_ROWS + 1
+    texts = pa.RecordBatch.from_pydict({"text": [None, *["some words"] * (n - 1)], "toxic": pa.array([i % 2 for i in range(n)], pa.int32())})
+    found = list(weighted_vectors(iter([texts]), np.arange(1 << 18), np.ones(1 << 18)))
+    assert [b.num_rows for b in found] == [VECTOR_ROWS, VECTOR_ROWS, 1]
+    assert [x for b in found for x in b["label"].to_pylist()] == [i % 2 for i in range(n)]
+    sizes = [len(v["indices"]) for b in found for v in b["features"].to_pylist()]
+    assert sizes[0] < sizes[1] and set(sizes[1:]) == {sizes[1]}
