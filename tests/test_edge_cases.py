@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from routepulse.functions.aggregates import exact_decimal_mean
 from routepulse.functions.parsing import hour_of_day, parse_decimal, parse_int32, parse_time_of_day
 from routepulse.operators.guard import fetch_verdicts
+from routepulse.operators.quality import dedup_readings, duplicate_readings, packed, unpacked
 from routepulse.operators.typing import bronze_traffic, split_quarantine
 from routepulse.plans.layers import Lakehouse, append_silver_days, publish_silver
 from routepulse.schemas import FEED_TEXT_COLUMNS, FEED_TEXT_SCHEMA, ROUTES_SCHEMA, SILVER_TRAFFIC_COLUMNS
@@ -351,3 +352,26 @@ def test_a_replayed_batch_keeps_its_alerts(spark, tmp_path):
     for _ in range(2):
         alerts(batch("X", "Y"), 1)
     assert sorted(r.route_code for r in read_alerts(spark, alerts.target).collect()) == ["X", "Y"]
+
+
+def test_packed_readings_keep_every_field_and_stay_apart(spark):
+    """Missing and empty fields, fields with the marks of the packed form, and bytes that are no text."""
+    rows = [
+        ROW, (None,) * 10, ("",) * 10, (None, "", *ROW[2:]), ("", None, *ROW[2:]),
+        ("a\x1fb", "c", *ROW[2:]), ("a", "b\x1fc", *ROW[2:]), ("\x00", "", *ROW[2:]), (*ROW[:9], "Straße "),
+    ]
+    broken = _text(spark, [ROW]).withColumn("rsi_flag", F.expr("cast(X'64FF' AS string)"))
+    text = _text(spark, rows).union(broken)
+    one_text = packed(text).where("packed IS NOT NULL AND listed IS NULL")
+    assert one_text.count() == 6
+    as_hex = [F.hex(c).alias(c) for c in FEED_TEXT_COLUMNS]
+    expected = {tuple(r) for r in text.select(*as_hex).collect()}
+    assert {tuple(r) for r in unpacked(packed(text)).select(*as_hex).collect()} == expected and len(expected) == 10
+
+    first, later = dt.datetime(2024, 3, 2, 6), dt.datetime(2024, 3, 3, 6)
+    sent = [(1, first), (1, first), (2, later)]
+    fed = text.crossJoin(spark.createDataFrame(sent, "fetch_id long, fetched_at timestamp_ntz"))
+    found = dedup_readings(fed).select(*as_hex, "first_fetched_at").collect()
+    assert sorted(map(str, found)) == sorted(map(str, text.select(*as_hex, F.lit(first).cast("timestamp_ntz").alias("first_fetched_at")).collect()))
+    found = duplicate_readings(fed).select(*as_hex, "copies", "fetches").collect()
+    assert len(found) == 10 and {tuple(r)[:10] for r in found} == expected and {(r.copies, r.fetches) for r in found} == {(3, 2)}
