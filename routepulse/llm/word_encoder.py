@@ -21,7 +21,7 @@ from routepulse.llm.lexicon import Lexicon, open_lexicon
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words that a worker remembers before it starts afresh, and texts that it answers at a time.
-REMEMBERED_WORDS, TEXTS_AT_A_TIME = 800_000, 1_000
+REMEMBERED_WORDS, TEXTS_AT_A_TIME = 400_000, 1_000
 # A control character that is a token of its own marks the ends of words encoded in one run.
 MARK, RUN_WORDS = "\x01", 200
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -149,7 +149,7 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(ends[offsets - offsets[0]].astype(np.int32)), pa.array(ids))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # words of an earlier lexicon would only take memory
 def word_encoder(tokenizer_path: str, lexicon_name: str | None = None) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
     return WordEncoder(tokenizer_path, open_lexicon(lexicon_name) if lexicon_name else None)
@@ -160,7 +160,9 @@ def encoded(text: Column, tokenizer_path: str, lexicon_name: str | None = None)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return word_encoder(tokenizer_path, lexicon_name).encode(texts)
+        ids = word_encoder(tokenizer_path, lexicon_name).encode(texts)
+        pa.default_memory_pool().release_unused()  # workers wait long between tasks, and many share a machine
+        return ids
 
     return encode(text)
 
@@ -171,19 +173,31 @@ def token_texts(tokenizer_path: str) -> pa.Array:
     return pa.array([tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values()) + 1)], pa.string())
 
 
-def decoded(ids: Column, tokenizer_path: str) -> Column:
-    """The text that the tokenizer gives back for a column of ids, special tokens included.
+def decode_ids(ids: pa.Array, tokenizer_path: str) -> pa.Array:
+    """The text of every list of ids, special tokens included, a few texts at a time.
 
     A tokenizer without a decoder of its own puts a space between tokens.
     """
+    tokenizer = load_tokenizer(tokenizer_path)
 
-    @F.arrow_udf("string")
-    def decode(batch: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(tokenizer_path)
+    def decode(part: pa.Array) -> pa.Array:
         if tokenizer.decoder is None:
-            tokens = token_texts(tokenizer_path).take(batch.flatten())
-            offsets = batch.offsets.to_numpy()
+            tokens = token_texts(tokenizer_path).take(part.flatten())
+            offsets = part.offsets.to_numpy()
             return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), tokens), " ")
-        return pa.array([tokenizer.decode(x.as_py() or [], skip_special_tokens=False) for x in batch], pa.string())
+        return pa.array([tokenizer.decode(x.as_py() or [], skip_special_tokens=False) for x in part], pa.string())
+
+    parts = [decode(ids.slice(i, TEXTS_AT_A_TIME)) for i in range(0, len(ids), TEXTS_AT_A_TIME)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
+def decoded(ids: Column, tokenizer_path: str) -> Column:
+    """The text that the tokenizer gives back for a column of ids, as :func:`decode_ids`."""
+
+    @F.arrow_udf("string")
+    def decode(batch: pa.Array) -> pa.Array:
+        texts = decode_ids(batch, tokenizer_path)
+        pa.default_memory_pool().release_unused()
+        return texts
 
     return decode(ids)
