@@ -160,9 +160,7 @@ def encoded(text: Column, tokenizer_path: str, lexicon_name: str | None = None)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = word_encoder(tokenizer_path, lexicon_name).encode(texts)
-        pa.default_memory_pool().release_unused()  # workers wait long between tasks, and many share a machine
-        return ids
+        return word_encoder(tokenizer_path, lexicon_name).encode(texts)
 
     return encode(text)
 
@@ -196,8 +194,6 @@ def decoded(ids: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        texts = decode_ids(batch, tokenizer_path)
-        pa.default_memory_pool().release_unused()
-        return texts
+        return decode_ids(batch, tokenizer_path)
 
     return decode(ids)
