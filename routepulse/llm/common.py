@@ -8,6 +8,7 @@ treated as one document.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_spare_memory() -> None:
+    """Return what Arrow holds but no longer uses to the machine.
+
+    Python workers outlive the job that started them, and each would keep the memory of its largest
+    batch while later jobs run.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else; pure ASCII text takes the faster built-in."""
     plain = F.octet_length(text) == F.char_length(text)

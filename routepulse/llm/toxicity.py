@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from routepulse.llm.char_grams import gram_buckets
-from routepulse.llm.common import stored
+from routepulse.llm.common import release_spare_memory, stored
 from routepulse.session import fresh_work_dir
 
 # The fitting driver holds a few dozen vectors of 2 ** BITS numbers.
@@ -46,6 +46,7 @@ class ToxicityModel:
             table = np.zeros(1 << BITS)
             table[self.buckets] = self.weights
             sums = [_present(t.as_py(), table).sum() for t in texts]
+            release_spare_memory()
             return pa.array(1 / (1 + np.exp(-(np.array(sums, float) + self.intercept))))
 
         return score(text)
@@ -69,6 +70,7 @@ def _occurrences(labelled: DataFrame) -> DataFrame:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 totals[toxic, np.unique(gram_buckets(text.as_py() or "", GRAM_SIZES, BITS))] += 1
                 totals[toxic, -1] += 1
+            release_spare_memory()
         seen = np.flatnonzero(totals.any(axis=0))
         yield pa.RecordBatch.from_pydict({"bucket": seen, "toxic": totals[1, seen], "clean": totals[0, seen]})
 
@@ -91,6 +93,7 @@ def weighted_vectors(batches: Iterator[pa.RecordBatch], buckets: np.ndarray, rat
             ]
             vectors = pa.StructArray.from_arrays(columns, ["type", "size", "indices", "values"])
             yield pa.RecordBatch.from_arrays([part.column("toxic").cast(pa.float64()), vectors], ["label", "features"])
+        release_spare_memory()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> ToxicityModel:

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from routepulse.llm.common import release_spare_memory
 from routepulse.llm.lexicon import Lexicon, open_lexicon
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -136,7 +137,10 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of every text; a missing text has none."""
         parts = [self._encode(texts.slice(i, TEXTS_AT_A_TIME)) for i in range(0, len(texts), TEXTS_AT_A_TIME)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        ids = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        del parts
+        release_spare_memory()
+        return ids
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, self.path)
@@ -186,7 +190,10 @@ def decode_ids(ids: pa.Array, tokenizer_path: str) -> pa.Array:
         return pa.array([tokenizer.decode(x.as_py() or [], skip_special_tokens=False) for x in part], pa.string())
 
     parts = [decode(ids.slice(i, TEXTS_AT_A_TIME)) for i in range(0, len(ids), TEXTS_AT_A_TIME)]
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+    texts = pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+    del parts
+    release_spare_memory()
+    return texts
 
 
 def decoded(ids: Column, tokenizer_path: str) -> Column:

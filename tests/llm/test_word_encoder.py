@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow as pa
 
 from routepulse.llm import word_encoder
@@ -26,3 +29,14 @@ def test_decoding_in_parts_equals_the_tokenizer(monkeypatch):
     assert decode_ids(ids, default_tokenizer()).to_pylist() == expected
     assert decode_ids(ids[1:], default_tokenizer()).to_pylist() == expected[1:]
     assert decode_ids(ids[:0], default_tokenizer()).to_pylist() == []
+
+
+def own_megabytes() -> float:
+    return int(re.search(r"Pss_Anon:\s+(\d+)", Path("/proc/self/smaps_rollup").read_text())[1]) / 1024
+
+
+def test_a_worker_keeps_no_spare_memory_after_a_large_batch():
+    ids = WordEncoder(default_tokenizer()).encode(pa.array(["one two three " * 1_000] * 3_000))
+    before = own_megabytes()
+    pa.default_memory_pool().release_unused()
+    assert len(ids) == 3_000 and before - own_megabytes() < 10
